@@ -191,3 +191,17 @@ def edge_endpoints(edges: DataFrame) -> DataFrame:
                  F.col("dst_id").alias("vertex_id"), F.col("dst_label").alias("vertex_label"),
                  F.col("ts")),
     )))
+
+
+def vertex_properties(ep: str, vtype: Column) -> Column:
+    """The typed attribute struct of one endpoint (attributes of other types are null)."""
+    name, city, age, gender, agent, des = _vertex_attrs(ep, vtype)
+    return F.struct(name, city, gender, age, agent, des)
+
+
+def edges_with_properties(log: DataFrame) -> DataFrame:
+    """Valid edges plus endpoint types and typed endpoint property structs."""
+    v = valid_records(log, EDGE_COLUMNS + ["src_type", "dst_type", "src", "dst"])
+    return v.select(*EDGE_COLUMNS, "src_type", "dst_type",
+                    vertex_properties("src", F.col("src_type")).alias("src_props"),
+                    vertex_properties("dst", F.col("dst_type")).alias("dst_props"))

@@ -39,9 +39,9 @@ def work_dir(spark: SparkSession) -> str:
     On a cluster this must name shared storage; the library never falls back to
     a machine-local folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
@@ -52,3 +52,14 @@ def work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the work folder for one run of a job."""
     return f"{work_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_work_dir(spark: SparkSession, fallback: str) -> str:
+    """Use the cluster's ``spark.checkpoint.dir``; set ``fallback`` only when none is set.
+
+    Meant for tests and local runs, where ``fallback`` is a fresh scratch folder.
+    """
+    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(conf or fallback)
+    return work_dir(spark)
