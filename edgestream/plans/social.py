@@ -21,8 +21,17 @@ DEFAULT_SIZE_MS = 30_000
 DEFAULT_SLIDE_MS = 10_000
 
 
-def edges(spark: SparkSession, root: str) -> DataFrame:
-    return so.social_edges(read_social_log(spark, root))
+def edges(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """Distinct valid social edges; ``columns`` narrows the rows before deduplication.
+
+    Every edge column depends on ``record_id`` alone, so deduplicating the
+    narrow projection (which keeps ``record_id``) gives the same rows and
+    shuffles only what the caller needs.
+    """
+    log = read_social_log(spark, root)
+    if columns is None:
+        return so.social_edges(log)
+    return so.valid_records(log, ["record_id"] + [c for c in columns if c != "record_id"])
 
 
 def log_records_job(spark: SparkSession, root: str) -> DataFrame:
@@ -66,11 +75,13 @@ def filter_edge_labels_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def window_edge_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return su.window_edge_summary(edges(spark, root), REPORT_SIZE_MS, REPORT_SLIDE_MS)
+    e = edges(spark, root, ["ts", "src_label", "edge_label", "dst_label"])
+    return su.window_edge_summary(e, REPORT_SIZE_MS, REPORT_SLIDE_MS)
 
 
 def window_vertex_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return su.window_vertex_summary(so.edge_endpoints(edges(spark, root)), REPORT_SIZE_MS, REPORT_SLIDE_MS)
+    e = edges(spark, root, ["edge_id", "ts", "src_id", "src_label", "dst_id", "dst_label"])
+    return su.window_vertex_summary(so.edge_endpoints(e), REPORT_SIZE_MS, REPORT_SLIDE_MS)
 
 
 def window_distinct_vertices_approx_job(spark: SparkSession, root: str) -> DataFrame:
