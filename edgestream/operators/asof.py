@@ -25,15 +25,17 @@ def _in_range(t: Column) -> Column:
 
 
 def stamp(rows: DataFrame, settings: DataFrame, at: Column, columns: list[str] | None = None,
-          max_broadcast_rows: int = MAX_BROADCAST_ROWS, bucket_ms: int = BUCKET_MS) -> DataFrame:
+          max_broadcast_rows: int = MAX_BROADCAST_ROWS, bucket_ms: int = BUCKET_MS,
+          settings_rows: int | None = None) -> DataFrame:
     """Join each row with the setting whose range contains ``at``.
 
     ``columns`` selects the setting columns to attach (``seq`` always comes).
+    ``settings_rows`` passes an already known size of ``settings``.
     """
     cols = ["seq"] + [c for c in (columns or []) if c != "seq"]
     side = settings.select(*cols, "valid_from", "valid_to")
     staged = rows.withColumn("_at", at)
-    n = side.count()
+    n = side.count() if settings_rows is None else settings_rows
     if n <= max_broadcast_rows:
         joined = staged.join(F.broadcast(side), _in_range(F.col("_at")), "left")
     else:

@@ -147,11 +147,22 @@ def _null_filter(text: Column) -> Column:
     return F.when(text != "null", text)
 
 
-def settings_timeline(control_log: DataFrame) -> DataFrame:
-    """The validated settings table: defaults (seq 0) plus one row per valid message."""
+def settings_timeline(control_log: DataFrame, by: str | None = None) -> DataFrame:
+    """The validated settings table: defaults (seq 0) plus one row per valid message.
+
+    With ``by``, the log holds several message sets told apart by column
+    ``by`` (say, the messages known at successive times) and one timeline
+    is built per value, in one plan.
+    """
     spark = control_log.sparkSession
-    valid = parse_control(control_log).where(F.col("reason").isNull())
+    keys = [by] if by else []
+    parsed = parse_control(control_log)
+    if by:
+        parsed = parse_control(control_log.select("record_id", "log_time", "value").distinct()).join(
+            control_log.select("record_id", by), "record_id")
+    valid = parsed.where(F.col("reason").isNull())
     rows = valid.select(
+        *keys,
         F.col("record_id").alias("seq"),
         F.coalesce(F.timestamp_millis(F.col("ts_ms")), F.col("log_time")).alias("valid_from"),
         F.coalesce(F.col("size_ms"), F.lit(DEFAULT_SIZE_MS)).cast("bigint").alias("size_ms"),
@@ -161,14 +172,21 @@ def settings_timeline(control_log: DataFrame) -> DataFrame:
         F.col("with_grouping"),
         F.coalesce(F.col("window_text"), F.lit(DEFAULT_WINDOW_TEXT)).alias("window_text"),
         F.coalesce(F.col("slide_text"), F.lit(DEFAULT_SLIDE_TEXT)).alias("slide_text"))
-    defaults = spark.createDataFrame(
-        [(0, None, DEFAULT_SIZE_MS, DEFAULT_SLIDE_MS, None, None, False,
-          DEFAULT_WINDOW_TEXT, DEFAULT_SLIDE_TEXT)],
-        "seq BIGINT, valid_from TIMESTAMP, size_ms BIGINT, slide_ms BIGINT, vertex_label STRING, "
-        "edge_label_filter STRING, with_grouping BOOLEAN, window_text STRING, slide_text STRING")
+    default_cols = [F.lit(0).cast("bigint").alias("seq"), F.lit(None).cast("timestamp").alias("valid_from"),
+                    F.lit(DEFAULT_SIZE_MS).cast("bigint").alias("size_ms"),
+                    F.lit(DEFAULT_SLIDE_MS).cast("bigint").alias("slide_ms"),
+                    F.lit(None).cast("string").alias("vertex_label"),
+                    F.lit(None).cast("string").alias("edge_label_filter"),
+                    F.lit(False).alias("with_grouping"), F.lit(DEFAULT_WINDOW_TEXT).alias("window_text"),
+                    F.lit(DEFAULT_SLIDE_TEXT).alias("slide_text")]
+    if by:
+        defaults = control_log.select(by).distinct().select(by, *default_cols)
+    else:
+        defaults = spark.range(1).select(*default_cols)
     timeline = defaults.unionByName(rows)
-    order = Window.orderBy(F.col("valid_from").asc_nulls_first(), F.col("seq"))
+    order = Window.partitionBy(*keys).orderBy(F.col("valid_from").asc_nulls_first(), F.col("seq"))
     return timeline.select(
+        *keys,
         "seq", "valid_from", F.lead("valid_from").over(order).alias("valid_to"),
         "size_ms", "slide_ms", "vertex_label", "edge_label_filter",
         label_list(F.col("vertex_label")).alias("vertex_labels"),
