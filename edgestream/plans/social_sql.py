@@ -186,11 +186,11 @@ GROUP BY ALL
 
 SNAPSHOT_EDGES = SOCIAL_DECODED + """
 SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 21600000) * 1000) AS window_end,
-       edge_id, arg_max(record_id, (t_ms, record_id)) AS record_id,
-       arg_max(ts, (t_ms, record_id)) AS ts, arg_max(edge_label, (t_ms, record_id)) AS edge_label,
-       arg_max(remark, (t_ms, record_id)) AS remark, arg_max(src_id, (t_ms, record_id)) AS src_id,
-       arg_max(src_label, (t_ms, record_id)) AS src_label, arg_max(dst_id, (t_ms, record_id)) AS dst_id,
-       arg_max(dst_label, (t_ms, record_id)) AS dst_label
+       edge_id, arg_max_null(record_id, (t_ms, record_id)) AS record_id,
+       arg_max_null(ts, (t_ms, record_id)) AS ts, arg_max_null(edge_label, (t_ms, record_id)) AS edge_label,
+       arg_max_null(remark, (t_ms, record_id)) AS remark, arg_max_null(src_id, (t_ms, record_id)) AS src_id,
+       arg_max_null(src_label, (t_ms, record_id)) AS src_label, arg_max_null(dst_id, (t_ms, record_id)) AS dst_id,
+       arg_max_null(dst_label, (t_ms, record_id)) AS dst_label
 FROM """ + _windowed("(SELECT ts_ms AS t_ms, * FROM edges)") + """
 WHERE ws + 21600000 > t_ms
 GROUP BY ws, edge_id
