@@ -125,10 +125,31 @@ def stamp_windows(windows: DataFrame, spark: SparkSession, root: str, columns: l
     return stamp(distinct, settings(spark, root), last_ms(), columns)
 
 
+def decoded_once(spark: SparkSession, root: str) -> DataFrame:
+    """Valid social edges with endpoint properties, decoded once and checkpointed.
+
+    Jobs with several branches over the same edges read this materialised
+    copy instead of parsing the log once per branch.
+    """
+    return so.edges_with_properties(read_social_log(spark, root)).checkpoint()
+
+
+def endpoint_occurrences(windowed: DataFrame, keys: list[str]) -> DataFrame:
+    """Both endpoints of every windowed edge occurrence with their typed properties."""
+    return windowed.select(*keys, F.inline(F.array(
+        F.struct("record_id", "edge_id", "ts", F.lit("source").alias("role"), F.col("src_id").alias("vertex_id"),
+                 F.col("src_label").alias("vertex_label"), F.col("src_type").alias("vertex_type"),
+                 F.col("src_props").alias("p")),
+        F.struct("record_id", "edge_id", "ts", F.lit("target").alias("role"), F.col("dst_id").alias("vertex_id"),
+                 F.col("dst_label").alias("vertex_label"), F.col("dst_type").alias("vertex_type"),
+                 F.col("dst_props").alias("p"))))).select("*", "p.*").drop("p")
+
+
 def snapshot_json_job(spark: SparkSession, root: str) -> DataFrame:
-    snap = snapshot_edges_job(spark, root)
+    windowed = with_fixed_windows(decoded_once(spark, root), REPORT_SIZE_MS, REPORT_SLIDE_MS)
+    snap = snapshot_edges(windowed, WINDOW).checkpoint()
     b = batched(snap, WINDOW, DETAIL_BATCH)
     b = b.join(stamp_windows(snap, spark, root, ["version"]).drop("seq"), WINDOW)
-    verts = snapshot_vertices_job(spark, root)
+    verts = snapshot_vertices(endpoint_occurrences(windowed, WINDOW), WINDOW)
     docs = detail_documents(b, verts, WINDOW + ["version"], WINDOW, "version")
     return docs.select(*WINDOW, "batch", "document")
