@@ -2,7 +2,7 @@ import pytest
 
 from edgestream.plans import control
 from edgestream.plans import control_sql as q
-from tests.oracle import bag, duck_rows
+from tests.sqlcheck import bag, duck_rows
 
 CASES = [
     ("control_normalize", control.control_normalize_job, q.CONTROL_NORMALIZE),

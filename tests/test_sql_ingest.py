@@ -2,7 +2,7 @@ import pytest
 
 from edgestream.plans import ingest, snapshots, social
 from edgestream.plans import ingest_sql as q
-from tests.oracle import bag, duck_rows
+from tests.sqlcheck import bag, duck_rows
 
 CASES = [
     ("log_records", social.log_records_job, q.LOG_RECORDS),

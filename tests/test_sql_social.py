@@ -2,7 +2,7 @@ import pytest
 
 from edgestream.plans import snapshots, social
 from edgestream.plans import social_sql as q
-from tests.oracle import bag, duck_rows
+from tests.sqlcheck import bag, duck_rows
 
 CASES = [
     ("social_edges", social.social_edges_job, q.SOCIAL_EDGES),

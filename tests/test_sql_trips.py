@@ -2,7 +2,7 @@ import pytest
 
 from edgestream.plans import ingest, trips
 from edgestream.plans import trips_sql as q
-from tests.oracle import bag, duck_rows
+from tests.sqlcheck import bag, duck_rows
 
 CASES = [
     ("trip_records", trips.trip_records_job, q.TRIP_RECORDS),
