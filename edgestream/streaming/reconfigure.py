@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from edgestream.operators import control as co
 from edgestream.operators import social as so
-from edgestream.operators.asof import stamp
+from edgestream.operators.asof import MAX_BROADCAST_ROWS
 from edgestream.operators.subgraph import exact_checks
 from edgestream.operators.windows import with_dynamic_windows
 from edgestream.sinks.batches import publish_batch, read_published
@@ -30,19 +30,25 @@ from edgestream.streaming.windows import STATE_STORE_CONF
 KEY = ["window_start", "window_end", "version", "src_label", "edge_label", "dst_label"]
 
 
+def _small(df: DataFrame) -> DataFrame:
+    """Broadcast ``df`` only when its row count is within the broadcast bound."""
+    return F.broadcast(df) if df.count() <= MAX_BROADCAST_ROWS else df
+
+
 def _epoch_timelines(control_log: DataFrame, hours: DataFrame) -> tuple[DataFrame, DataFrame]:
     """For each arrival hour, the settings timeline of the messages known at its end.
 
     An epoch is the arrival time of the newest known message; every message
     arrived by then belongs to it.  All epochs' timelines come from one plan
-    over (epoch, message) pairs -- messages are few, so this stays tiny.
+    over (epoch, message) pairs: at most (hours in the micro-batch) x
+    (messages + 1) rows.  Each side is broadcast only after its size is checked.
     """
     ends = hours.select("batch_hour", (F.col("batch_hour") + F.expr("INTERVAL 1 HOUR")).alias("hour_end"))
     arrivals = control_log.select(F.col("log_time").alias("arrived")).distinct()
-    known = (ends.join(F.broadcast(arrivals), F.col("arrived") < F.col("hour_end"), "left")
+    known = (ends.join(_small(arrivals), F.col("arrived") < F.col("hour_end"), "left")
              .groupBy("batch_hour").agg(F.max("arrived").alias("epoch")))
     epochs = known.select("epoch").where(F.col("epoch").isNotNull()).distinct()
-    members = control_log.join(F.broadcast(epochs), F.col("log_time") <= F.col("epoch"))
+    members = control_log.join(_small(epochs), F.col("log_time") <= F.col("epoch"))
     timelines = co.settings_timeline(members, by="epoch").select("epoch", *co.SETTINGS_COLUMNS)
     none_known = co.settings_timeline(control_log.where(F.lit(False))).select(
         F.lit(None).cast("timestamp").alias("epoch"), *co.SETTINGS_COLUMNS)
@@ -53,14 +59,14 @@ def process_batch(edges: DataFrame, control_log: DataFrame) -> DataFrame:
     """Partial kept-edge counts of one micro-batch of decoded edges (with ``batch_hour``)."""
     hours = edges.select("batch_hour").distinct()
     known, timelines = _epoch_timelines(control_log, hours)
-    e = edges.join(F.broadcast(known), "batch_hour")
+    e = edges.join(_small(known), "batch_hour")
     key = F.coalesce(F.col("epoch"), F.lit("1970-01-01").cast("timestamp"))
     e = e.withColumn("_ek", key)
     t = timelines.withColumn("_tk", F.coalesce(F.col("epoch"), F.lit("1970-01-01").cast("timestamp"))).drop("epoch")
     cond = ((F.col("_ek") == F.col("_tk"))
             & (F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("ts")))
             & (F.col("valid_to").isNull() | (F.col("ts") < F.col("valid_to"))))
-    stamped = e.join(F.broadcast(t), cond)
+    stamped = e.join(_small(t), cond)
     v_ok, e_ok = exact_checks()
     kept = stamped.where(v_ok & e_ok)
     windowed = with_dynamic_windows(kept, "size_ms", "slide_ms")
