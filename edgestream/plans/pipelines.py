@@ -64,8 +64,13 @@ def edge_message(props_src: str = "src_props", props_dst: str = "dst_props",
     return render.document(vertices, F.array(edge), F.col("version"), F.unix_millis("ts"))
 
 
-def _social_stamped(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
-    e = so.edges_with_properties(read_social_log(spark, root))
+def _social_stamped(spark: SparkSession, root: str, columns: list[str], once: bool = False) -> DataFrame:
+    """Social edges with properties, stamped with the setting in force at their time.
+
+    ``once`` reads the edges from a checkpointed decode, for jobs whose plans
+    branch over them (it needs a checkpoint folder).
+    """
+    e = snp.decoded_once(spark, root) if once else so.edges_with_properties(read_social_log(spark, root))
     return stamp(e, settings(spark, root), F.col("ts"), columns)
 
 
@@ -122,7 +127,7 @@ def social_snapshot_batches(spark: SparkSession, root: str) -> DataFrame:
     windowed edges per label triple.  The mode is part of the version, so a
     key holds one kind only.
     """
-    w = _social_stamped(spark, root, CONTROL_COLUMNS)
+    w = _social_stamped(spark, root, CONTROL_COLUMNS, once=True)
     w = _kept_windowed(w)
     detail = w.where(~F.col("with_grouping"))
     summary = w.where(F.col("with_grouping"))
@@ -197,7 +202,7 @@ def _closing_settings(windows: DataFrame, spark: SparkSession, root: str) -> Dat
 
 
 def detail_window_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    s = _social_stamped(spark, root, ["size_ms", "slide_ms", "with_grouping"])
+    s = _social_stamped(spark, root, ["size_ms", "slide_ms", "with_grouping"], once=True)
     w = with_dynamic_windows(s.where(~F.col("with_grouping")), "size_ms", "slide_ms")
     closing = _closing_settings(w, spark, root)
     v_ok, e_ok = substring_checks()
@@ -221,7 +226,7 @@ def detail_window_snapshots_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def summary_window_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    s = _social_stamped(spark, root, ["size_ms", "slide_ms", "with_grouping"])
+    s = _social_stamped(spark, root, ["size_ms", "slide_ms", "with_grouping"], once=True)
     w = with_dynamic_windows(s.where(F.col("with_grouping")).select("ts", "size_ms", "slide_ms", "src_label",
                                                                     "edge_label", "dst_label"),
                              "size_ms", "slide_ms")
