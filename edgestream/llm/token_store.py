@@ -103,7 +103,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str) -> None:
     blocks = frames.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_tokens", "frame").mapInArrow(
         block, f"part int, block int, dictionary_sha256 string, n_tokens long, doc_ids array<{kind}>, sizes array<long>, "
                "ends array<long>, payload binary")
-    (blocks.withColumns({"first_id": F.element_at("doc_ids", 1), "last_id": F.element_at("doc_ids", -1)})
+    (blocks.withColumns({"first_id": F.array_min("doc_ids"), "last_id": F.array_max("doc_ids")})
      .write.option("compression", "none").parquet(f"{path}/blocks"))
 
 

@@ -10,7 +10,7 @@ reads one block and then one record.
 from __future__ import annotations
 
 import hashlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from itertools import islice
 
@@ -156,12 +156,9 @@ def look_up(spark: SparkSession, path: str, url: str) -> list[bytes]:
     key = spark.range(1).select(url_key(F.lit(url))).first()[0]
     directory = spark.read.parquet(f"{path}/directory")
     before = directory.where(F.col("key") < key).agg(F.max("key")).first()[0]
-    blocks = directory.where((F.col("key") <= key) & (F.col("key") >= (before or ""))).toLocalIterator()
-    found = []
-    for block in blocks:
+    blocks = directory.where((F.col("key") <= key) & (F.col("key") >= (before or ""))).orderBy("key", "file", "offset")
+    found: list[list[str]] = []
+    for block in blocks.toLocalIterator():
         lines = [x.split("\t") for x in read_range(spark, block.file, block.offset, block.length).decode().split("\n")]
-        at = bisect_right(lines, key, key=lambda x: x[0])
-        while at and lines[at - 1][0] == key:
-            at -= 1
-            found.append(lines[at])
-    return [read_range(spark, file, int(offset), int(length)) for _, _, file, offset, length in reversed(found)]
+        found += lines[bisect_left(lines, key, key=lambda x: x[0]):bisect_right(lines, key, key=lambda x: x[0])]
+    return [read_range(spark, file, int(offset), int(length)) for _, _, file, offset, length in found]
