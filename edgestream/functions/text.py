@@ -5,34 +5,42 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^-?[0-9]+$"
-SIGNED_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+SIGNED_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
-# Epoch-millisecond bounds of years 0001 to 9999; values outside are rejected
-# rather than overflowing the microsecond timestamp type.
-MIN_EPOCH_MS = -62135596800000
-MAX_EPOCH_MS = 253402300799999
+# What the microsecond timestamp type can hold, in epoch milliseconds.
+MIN_EPOCH_MS = -9223372036854775
+MAX_EPOCH_MS = 9223372036854775
 
+END_MARK = "end of text"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def json_array_of_objects(text: Column, ddl_fields: str) -> Column:
-    """Parse ``text`` wrapped in ``[...]`` as an array of objects with STRING fields.
 
-    Trailing content, a second value or a non-object make the parse fail or
-    give a size other than one, so ``single_object`` of the result is null
-    unless the text is exactly one JSON object.  Fields are read as STRING so
-    that quoted and bare numbers both survive.
+def parsed_object(text: Column, ddl_fields: str) -> Column:
+    """Parse ``text`` between marks, as ``whole`` of type array of objects, for ``single_object``.
+
+    The mark behind the text only comes back when the parser read all of the text
+    as one value, so trailing content, a cut record and a second value show.
+    Fields declared STRING take quoted and bare values alike; one declared
+    VARIANT keeps its type (see ``string_value``).
     """
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{ddl_fields}>>")
+    marked = F.concat(F.lit('{"whole":['), text, F.lit(f'],"mark":"{END_MARK}"}}'))
+    return F.from_json(marked, f"whole array<struct<{ddl_fields}>>, mark string", STRICT_JSON)
 
 
-def single_object(arr: Column) -> Column:
-    """The only element of a parsed ``[...]`` wrapper, or null."""
-    return F.when(F.size(arr) == 1, arr.getItem(0))
+def single_object(parsed: Column) -> Column:
+    """The object that a text holds, or null unless the text is exactly one JSON object."""
+    return F.when((parsed["mark"] == END_MARK) & (F.size(parsed["whole"]) == 1), parsed["whole"][0])
 
 
 def json_object(text: Column, ddl_fields: str) -> Column:
-    """``text`` as exactly one JSON object, else null (see ``json_array_of_objects``)."""
-    return single_object(json_array_of_objects(text, ddl_fields))
+    """``text`` as exactly one JSON object, else null."""
+    return single_object(parsed_object(text, ddl_fields))
+
+
+def string_value(value: Column) -> Column:
+    """A VARIANT field's text where it is a JSON string, else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
 def materialize(df, *cols: Column):

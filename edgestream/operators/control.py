@@ -30,7 +30,7 @@ DEFAULT_SLIDE_MS = 10_000
 UNIT_MS = {"DAYS": 86_400_000, "HOURS": 3_600_000, "MINUTES": 60_000, "SECONDS": 1_000,
            "MILLISECONDS": 1}
 UNIT_DIVISOR = {"MICROSECONDS": 1_000, "NANOSECONDS": 1_000_000}
-DURATION_TEXT = r"^([0-9]+)\.([A-Za-z]+)$"
+DURATION_TEXT = r"^([0-9]+)\.([A-Za-z]+)\z"
 
 CONTROL_FIELDS = ("windowSize STRING, slideSize STRING, vertexLabel STRING, edgeLabel STRING, "
                   "withGrouping STRING, timestamp STRING")

@@ -19,8 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgestream.functions.text import (epoch_ms_or_null, integer_text, json_array_of_objects,
-                                       materialize, single_object)
+from edgestream.functions.text import (epoch_ms_or_null, integer_text, materialize, parsed_object,
+                                       single_object, string_value)
 
 # The six relations of the social graph.
 RELATIONS = ["Fans", "At", "Author", "ReplyOf", "BelongTo", "Mentioned"]
@@ -28,8 +28,8 @@ RELATIONS = ["Fans", "At", "Author", "ReplyOf", "BelongTo", "Mentioned"]
 # Vertex types of the social graph.
 VERTEX_TYPES = ["User", "Weibo", "Comment", "Tag"]
 
-RECORD_FIELDS = "id STRING, label STRING, remark STRING, source STRING, target STRING, timestamp STRING"
-ENDPOINT_FIELDS = ("id STRING, label STRING, name STRING, city STRING, age STRING, "
+RECORD_FIELDS = "id VARIANT, label STRING, remark STRING, source STRING, target STRING, timestamp STRING"
+ENDPOINT_FIELDS = ("id VARIANT, label STRING, name STRING, city STRING, age STRING, "
                    "gender STRING, agent STRING, desc STRING")
 
 EDGE_COLUMNS = ["record_id", "edge_id", "edge_label", "remark", "ts", "edge_count",
@@ -64,6 +64,12 @@ def _non_empty(c: Column) -> Column:
     return F.coalesce(c != "", F.lit(False))
 
 
+def _with_text_id(parsed: Column) -> Column:
+    """The parsed object with its ``id`` as text; an id that is not a JSON string becomes null."""
+    found = single_object(parsed)
+    return found.withField("id", string_value(found["id"]))
+
+
 def parse_social(log: DataFrame) -> DataFrame:
     """Every delivered row, decoded, with ``reason`` null when it is a valid edge.
 
@@ -73,14 +79,14 @@ def parse_social(log: DataFrame) -> DataFrame:
     exactly once per row.
     """
     base = materialize(log.select("record_id", "log_time", "value"),
-                       json_array_of_objects(F.col("value"), RECORD_FIELDS).alias("_rarr"))
-    rec = base.select("record_id", "log_time", "value", single_object(F.col("_rarr")).alias("r"))
+                       parsed_object(F.col("value"), RECORD_FIELDS).alias("_rarr"))
+    rec = base.select("record_id", "log_time", "value", _with_text_id(F.col("_rarr")).alias("r"))
     eps = materialize(rec,
-                      json_array_of_objects(F.col("r.source"), ENDPOINT_FIELDS).alias("_sarr"),
-                      json_array_of_objects(F.col("r.target"), ENDPOINT_FIELDS).alias("_darr"))
+                      parsed_object(F.col("r.source"), ENDPOINT_FIELDS).alias("_sarr"),
+                      parsed_object(F.col("r.target"), ENDPOINT_FIELDS).alias("_darr"))
     staged = eps.select(
         "record_id", "log_time", "value", "r",
-        single_object(F.col("_sarr")).alias("src"), single_object(F.col("_darr")).alias("dst"),
+        _with_text_id(F.col("_sarr")).alias("src"), _with_text_id(F.col("_darr")).alias("dst"),
         epoch_ms_or_null(F.col("r.timestamp")).alias("ts_ms"))
     reason = (F.when(F.col("value").isNull(), "null_value")
               .when(F.col("r").isNull(), "bad_json")

@@ -72,7 +72,7 @@ msgs AS (
         OR (g_t = 'VARCHAR' AND lower(g_s) IN ('true', 'false'))) THEN 'bad_grouping'
       WHEN coalesce(t_t, 'NULL') <> 'NULL' AND NOT ((t_t IN ('UBIGINT', 'BIGINT')
         OR (t_t = 'VARCHAR' AND regexp_full_match(t_s, '-?[0-9]+')))
-        AND ts_ms BETWEEN -62135596800000 AND 253402300799999) THEN 'bad_timestamp'
+        AND ts_ms BETWEEN -9223372036854775 AND 9223372036854775) THEN 'bad_timestamp'
     END AS reason
   FROM cmsg
 ), cvalid AS (

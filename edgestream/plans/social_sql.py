@@ -56,7 +56,7 @@ WITH deliveries AS (
         OR coalesce(json_type(src, '$.id'), '') <> 'VARCHAR' OR json_extract_string(src, '$.id') = ''
         OR coalesce(json_type(dst, '$.id'), '') <> 'VARCHAR' OR json_extract_string(dst, '$.id') = ''
         THEN 'bad_endpoint'
-      WHEN NOT ts_int OR ts_ms IS NULL OR ts_ms < -62135596800000 OR ts_ms > 253402300799999
+      WHEN NOT ts_int OR ts_ms IS NULL OR ts_ms < -9223372036854775 OR ts_ms > 9223372036854775
         THEN 'bad_timestamp'
     END AS reason,
     CASE edge_label WHEN 'Fans' THEN 'User' WHEN 'At' THEN x WHEN 'Author' THEN 'User'
