@@ -3,11 +3,10 @@
 Settings form a timeline of half-open ranges ``[valid_from, valid_to)``
 (null bounds open) that partition time, so every row matches exactly one.
 
-The settings table is small by nature, but its size is checked rather than
-assumed: up to ``max_broadcast_rows`` it is broadcast and matched with a
-range predicate (no shuffle of the rows being stamped).  Beyond that, both
-sides are keyed by a time bucket and joined on it, so the work stays
-proportional to rows x (settings per bucket) and spreads over the cluster.
+Both sides meet by time bucket.  The buckets span the settings' own start times,
+as many as there are settings, and rows before or after them fall into the first
+or last one.  So each bucket holds few settings however long the timeline is, the
+stamped rows are read once, and they may come from a stream.
 """
 
 from __future__ import annotations
@@ -15,47 +14,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 50_000
-BUCKET_MS = 86_400_000
-
 
 def _in_range(t: Column) -> Column:
     return ((F.col("valid_from").isNull() | (F.col("valid_from") <= t))
             & (F.col("valid_to").isNull() | (t < F.col("valid_to"))))
 
 
-def stamp(rows: DataFrame, settings: DataFrame, at: Column, columns: list[str] | None = None,
-          max_broadcast_rows: int = MAX_BROADCAST_ROWS, bucket_ms: int = BUCKET_MS,
-          settings_rows: int | None = None) -> DataFrame:
+def stamp(rows: DataFrame, settings: DataFrame, at: Column, columns: list[str] | None = None) -> DataFrame:
     """Join each row with the setting whose range contains ``at``.
 
     ``columns`` selects the setting columns to attach (``seq`` always comes).
-    ``settings_rows`` passes an already known size of ``settings``.
     """
     cols = ["seq"] + [c for c in (columns or []) if c != "seq"]
     side = settings.select(*cols, "valid_from", "valid_to")
-    staged = rows.withColumn("_at", at)
-    n = side.count() if settings_rows is None else settings_rows
-    if n <= max_broadcast_rows:
-        joined = staged.join(F.broadcast(side), _in_range(F.col("_at")), "left")
-    else:
-        joined = _bucketed_stamp(staged, side, bucket_ms)
-    return joined.drop("_at", "valid_from", "valid_to")
-
+    first, last, n = side.agg(F.min(F.unix_millis("valid_from")), F.max(F.unix_millis("valid_from")), F.count("*")).first()
+    width = max(1, -(-((last or 0) - (first or 0) + 1) // max(1, n)))
 
-def _bucketed_stamp(staged: DataFrame, side: DataFrame, bucket_ms: int) -> DataFrame:
-    """Range join through an equi-join on time buckets (for very long timelines).
+    def bucket(t: Column, otherwise: int) -> Column:
+        place = F.floor((F.unix_millis(t) - F.lit(first or 0)) / width).cast("bigint")
+        return F.least(F.greatest(F.coalesce(place, F.lit(otherwise)), F.lit(0)), F.lit(n)).cast("bigint")
 
-    Each setting is copied into the buckets its range overlaps, clipped to the
-    time span of the stamped rows (two numbers fetched by one aggregate).
-    """
-    lo, hi = staged.agg(F.min(F.unix_millis("_at")), F.max(F.unix_millis("_at"))).first()
-    if lo is None:
-        return staged.join(side, F.lit(False), "left")
-    start = F.greatest(F.coalesce(F.unix_millis("valid_from"), F.lit(lo)), F.lit(lo))
-    stop = F.least(F.coalesce(F.unix_millis("valid_to"), F.lit(hi + 1)), F.lit(hi + 1))
-    lo_b, hi_b = F.floor(start / bucket_ms), F.floor((stop - 1) / bucket_ms)
-    keyed = (side.where(start < stop)
-             .select("*", F.explode(F.sequence(lo_b.cast("bigint"), hi_b.cast("bigint"))).alias("_kb")))
-    rows = staged.withColumn("_b", F.floor(F.unix_millis("_at") / bucket_ms).cast("bigint"))
-    return rows.join(keyed, (F.col("_b") == F.col("_kb")) & _in_range(F.col("_at")), "left").drop("_b", "_kb")
+    reach = F.sequence(bucket(F.col("valid_from"), 0), bucket(F.col("valid_to"), n))
+    keyed = side.select("*", F.explode(reach).alias("_of"))
+    staged = rows.withColumn("_at", at)
+    staged = staged.withColumn("_bucket", bucket(F.col("_at"), 0))
+    joined = staged.join(keyed, (F.col("_bucket") == F.col("_of")) & _in_range(F.col("_at")), "left")
+    return joined.drop("_at", "_bucket", "_of", "valid_from", "valid_to")

@@ -60,8 +60,7 @@ def timed_flush_stream(spark: SparkSession, source: str, settings: DataFrame, ou
     log = stream_log(spark, source, SOCIAL_LOG_SCHEMA, files_per_trigger)
     edges = (so.parse_social(log).where(F.col("reason").isNull())
              .select("record_id", "ts", "log_time").dropDuplicates(["record_id"]))
-    n = settings.count()
-    stamped = stamp(edges, settings, F.col("ts"), ["version", "slide_ms"], settings_rows=n)
+    stamped = stamp(edges, settings, F.col("ts"), ["version", "slide_ms"])
     rows = stamped.select("version", "record_id", F.unix_micros("log_time").alias("arrival_us"),
                           (F.col("slide_ms") * 1000).alias("slide_us"))
     flushed = rows.groupBy("version").applyInPandasWithState(
