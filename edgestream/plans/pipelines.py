@@ -36,12 +36,12 @@ DETAIL_BATCH = 50
 SUMMARY_WEIGHT = 100
 
 
-def _empty_like(props: Column) -> Column:
-    return F.when(F.lit(False), props)
+def _shown(rows: DataFrame, props: str, hidden: Column) -> Column:
+    """The property struct ``props``, never null: hidden or missing properties are written as ``{}``."""
+    return F.struct(*[F.when(~hidden, F.col(f"{props}.{n}")).alias(n) for n in rows.schema[props].dataType.names])
 
 
-def edge_message(props_src: str = "src_props", props_dst: str = "dst_props",
-                 edge_props: Column | None = None) -> Column:
+def edge_message(rows: DataFrame) -> Column:
     """One graph document for one (projected) edge row.
 
     Detail mode sends both endpoints with their properties; summary mode
@@ -49,15 +49,12 @@ def edge_message(props_src: str = "src_props", props_dst: str = "dst_props",
     one vertex.
     """
     g = F.coalesce(F.col("with_grouping"), F.lit(False))
-    e_props = edge_props if edge_props is not None else F.struct(F.col("remark").alias("remark"))
     edge = F.struct(F.col("edge_id").alias("id"), F.col("edge_label").alias("label"),
                     F.lit(1).cast("bigint").alias("count"), F.col("src_id").alias("source"),
                     F.col("dst_id").alias("target"), F.unix_millis("ts").alias("timestamp"),
-                    F.when(g, _empty_like(e_props)).otherwise(e_props).alias("properties"))
-    src_p = F.when(g, _empty_like(F.col(props_src))).otherwise(F.col(props_src))
-    dst_p = F.when(g, _empty_like(F.col(props_dst))).otherwise(F.col(props_dst))
-    src = render.vertex_object(F.col("src_id"), F.col("src_label"), F.lit(1), src_p)
-    dst = render.vertex_object(F.col("dst_id"), F.col("dst_label"), F.lit(1), dst_p)
+                    F.struct(F.when(~g, F.col("remark")).alias("remark")).alias("properties"))
+    src = render.vertex_object(F.col("src_id"), F.col("src_label"), F.lit(1), _shown(rows, "src_props", g))
+    dst = render.vertex_object(F.col("dst_id"), F.col("dst_label"), F.lit(1), _shown(rows, "dst_props", g))
     same = F.coalesce((F.col("src_id") == F.col("dst_id")) & (F.col("src_label") == F.col("dst_label")),
                       F.lit(False))
     vertices = F.when(same, F.array(src)).otherwise(F.array(src, dst))
@@ -76,7 +73,8 @@ def _social_stamped(spark: SparkSession, root: str, columns: list[str], once: bo
 
 def edge_messages_job(spark: SparkSession, root: str) -> DataFrame:
     s = _social_stamped(spark, root, ["with_grouping", "version"])
-    return label_projection(s).select("record_id", "version", edge_message().alias("doc"))
+    rows = label_projection(s)
+    return rows.select("record_id", "version", edge_message(rows).alias("doc"))
 
 
 def _kept_windowed(stamped: DataFrame) -> DataFrame:
@@ -89,14 +87,17 @@ MESSAGE_COLUMNS = ["record_id", "window_start", "window_end", "version", "with_g
 CONTROL_COLUMNS = ["vertex_labels", "edge_labels", "size_ms", "slide_ms", "with_grouping", "version"]
 
 
-def social_windowed_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Kept social edges, once per window of their setting, projected by mode."""
-    return label_projection(_kept_windowed(_social_stamped(spark, root, CONTROL_COLUMNS)))
+def windowed_messages(stamped: DataFrame) -> DataFrame:
+    """A message for each kept edge, projected by mode and written once, then copied into its windows."""
+    v_ok, e_ok = exact_checks()
+    rows = label_projection(stamped.where(v_ok & e_ok))
+    kept = [c for c in MESSAGE_COLUMNS if c not in WINDOW]
+    rows = rows.select(*kept, "ts", "size_ms", "slide_ms", edge_message(rows).alias("message"))
+    return with_dynamic_windows(rows, "size_ms", "slide_ms")
 
 
 def social_edge_messages(spark: SparkSession, root: str) -> DataFrame:
-    w = social_windowed_messages(spark, root)
-    return w.select(*MESSAGE_COLUMNS, edge_message().alias("message"))
+    return windowed_messages(_social_stamped(spark, root, CONTROL_COLUMNS)).select(*MESSAGE_COLUMNS, "message")
 
 
 def social_edge_messages_job(spark: SparkSession, root: str) -> DataFrame:
@@ -110,9 +111,8 @@ def trip_edge_messages(spark: SparkSession, root: str) -> DataFrame:
     trips = tr.valid_trips(read_trip_log(spark, root), tr.TRIP_COLUMNS)
     e = tr.trip_edges(trips, with_properties=True)
     s = stamp(e, settings(spark, root), F.col("ts"), CONTROL_COLUMNS).withColumn("remark", F.lit(None).cast("string"))
-    w = label_projection(_kept_windowed(s))
     cols = ["record_id", "edge_label"] + [c for c in MESSAGE_COLUMNS if c not in ("record_id", "edge_label")]
-    return w.select(*cols, edge_message(edge_props=F.col("edge_props")).alias("message"))
+    return windowed_messages(s).select(*cols, "message")
 
 
 def trip_edge_messages_job(spark: SparkSession, root: str) -> DataFrame:
