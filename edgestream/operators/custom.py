@@ -16,6 +16,7 @@ from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 CANONICAL_SCHEMA = ("edge_id STRING, edge_label STRING, ts TIMESTAMP, edge_count BIGINT, src_id STRING, "
                     "src_label STRING, dst_id STRING, dst_label STRING")
@@ -33,11 +34,16 @@ def map_records(records: DataFrame, mapper: RecordMapper, column: str = "value",
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [edge for text in batch[column] for edge in (mapper(text) if text is not None else ())]
-            out = pd.DataFrame(rows, columns=names)
+            out = pd.DataFrame(rows, columns=names, dtype=object)
             if "ts" in out:
-                out["ts"] = pd.to_datetime(out["ts"], unit="ms", utc=True)
+                out["ts"] = [None if pd.isna(t) else int(t) for t in out["ts"]]
+                out["ts"] = out["ts"].astype("Int64")
             yield out
-    return records.select(column).mapInPandas(run, schema)
+
+    # Times travel as milliseconds: pandas has no timestamps after the year 2262.
+    plain = ", ".join(f"{n} BIGINT" if n == "ts" else f for n, f in zip(names, schema.split(", ")))
+    edges = records.select(column).mapInPandas(run, plain)
+    return edges.withColumn("ts", F.timestamp_millis("ts")) if "ts" in names else edges
 
 
 def _ship_by_value(fn) -> None:

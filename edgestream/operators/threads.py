@@ -35,7 +35,7 @@ def thread_roots(edges: DataFrame, checkpoint_every: int = 1) -> DataFrame:
     work_dir(spark)
     # state: the node reached, its label, hops so far; ``open`` while it is a comment with a parent.
     state = parents.select("comment_id", F.col("parent_id").alias("node"), F.col("parent_label").alias("label"),
-                           F.lit(1).alias("hops"))
+                           F.lit(1).cast("bigint").alias("hops"))
     for i in range(rounds):
         ahead = state.select(F.col("comment_id").alias("node"), F.col("node").alias("n2"),
                              F.col("label").alias("l2"), F.col("hops").alias("h2"))

@@ -35,9 +35,12 @@ def control_ingest_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def edges_by_label_layout_job(spark: SparkSession, root: str) -> DataFrame:
-    """Publish social edges partitioned by relation; a read of one relation prunes to its folder."""
+    """Publish social edges partitioned by relation; a read of one relation prunes to its folder.
+
+    Relations with many edges are written by several tasks.
+    """
     edges = so.social_edges(read_social_log(spark, root))
-    back = publish_table(spark, edges.repartition("edge_label"), "edges_by_label", partition_by=["edge_label"])
+    back = publish_table(spark, edges.hint("rebalance", "edge_label"), "edges_by_label", partition_by=["edge_label"])
     return back.select(*so.EDGE_COLUMNS)
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +44,9 @@ def current_path(spark: SparkSession, name: str, root: str | None = None) -> str
     try:
         row = (spark.read.parquet(f"{base}/_versions")
                .agg(F.max_by("path", F.struct("committed_at", "version")).alias("p")).first())
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return row.p if row else None
 

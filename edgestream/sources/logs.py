@@ -76,8 +76,13 @@ def read_kafka(spark: SparkSession, servers: str, topic: str,
            .option("subscribe", topic)
            .option("startingOffsets", starting_offsets)
            .load())
+    return kafka_records(raw)
+
+
+def kafka_records(raw: DataFrame) -> DataFrame:
+    """Kafka's columns in the log layout; ``record_id`` joins partition and offset, as offsets repeat across partitions."""
     return raw.select(
-        F.col("offset").alias("record_id"),
+        F.shiftleft(F.col("partition").cast("bigint"), 48).bitwiseOR(F.col("offset")).alias("record_id"),
         F.col("partition").alias("log_partition"),
         F.col("offset").alias("log_offset"),
         F.col("timestamp").alias("log_time"),
