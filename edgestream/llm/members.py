@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LEVEL = 5
+STEP = 8 << 10
 
 
 def member(content: bytes) -> bytes:
@@ -40,9 +41,12 @@ def split_members(data: bytes) -> Iterator[tuple[int, int, bytes]]:
     """Offset, compressed length and content of every member; an empty one belongs to the one before."""
     at, held = 0, None
     while at < len(data):
-        inflate = zlib.decompressobj(wbits=31)
-        content = inflate.decompress(memoryview(data)[at:])
-        end = len(data) - len(inflate.unused_data)
+        inflate, parts, end = zlib.decompressobj(wbits=31), [], at
+        while not inflate.eof:  # in steps, since what is left of a step is copied
+            parts.append(inflate.decompress(data[end:end + STEP]))
+            end += STEP
+        content = b"".join(parts)
+        end = min(end, len(data)) - len(inflate.unused_data)
         if not content and held:
             held = (held[0], end - held[0], held[2])
         else:
