@@ -15,6 +15,8 @@ a streaming ``dropDuplicates`` on the record id.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,12 +24,14 @@ from edgestream.operators import control as co
 from edgestream.operators import social as so
 from edgestream.operators.subgraph import exact_checks
 from edgestream.operators.windows import with_dynamic_windows
-from edgestream.sinks.batches import publish_batch, read_published
+from edgestream.sinks.batches import read_published
 from edgestream.sources.logs import SOCIAL_LOG_SCHEMA, stream_log
-from edgestream.streaming.windows import STATE_STORE_CONF
+from edgestream.streaming.windows import run_to_batches
 
 MAX_BROADCAST_ROWS = 50_000
 KEY = ["window_start", "window_end", "version", "src_label", "edge_label", "dst_label"]
+PARTIAL_SCHEMA = ("window_start TIMESTAMP, window_end TIMESTAMP, version STRING, src_label STRING, "
+                  "edge_label STRING, dst_label STRING, kept_edges BIGINT")
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -73,34 +77,18 @@ def process_batch(edges: DataFrame, control_log: DataFrame) -> DataFrame:
     return windowed.groupBy(*KEY).agg(F.count(F.lit(1)).alias("kept_edges"))
 
 
-def live_reconfigure_stream(spark: SparkSession, source: str, control_log: DataFrame, out: str,
+def live_reconfigure_stream(spark: SparkSession, source: str, read_control: Callable[[], DataFrame], out: str,
                             checkpoint: str, files_per_trigger: int | None = None,
                             state_partitions: int | None = None) -> DataFrame:
+    """Kept edges per window, setting and label triple.
+
+    ``read_control`` is called for every micro-batch, so it sees control files
+    that arrive while the stream runs.
+    """
     log = stream_log(spark, source, SOCIAL_LOG_SCHEMA, files_per_trigger)
     parsed = so.parse_social(log).where(F.col("reason").isNull())
     edges = (parsed.select(*so.EDGE_COLUMNS, F.date_trunc("hour", "log_time").alias("batch_hour"))
              .dropDuplicates(["record_id"]))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if not batch.isEmpty():
-                publish_batch(process_batch(batch, control_log), out, batch_id)
-        finally:
-            batch.unpersist()
-
-    conf = dict(STATE_STORE_CONF)
-    if state_partitions:
-        conf["spark.sql.shuffle.partitions"] = str(state_partitions)
-    saved = {k: spark.conf.get(k, None) for k in conf}
-    for k, v in conf.items():
-        spark.conf.set(k, v)
-    try:
-        q = (edges.writeStream.outputMode("append").foreachBatch(publish)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-        q.awaitTermination()
-    finally:
-        for k, v in saved.items():
-            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
-    partials = read_published(spark, out)
-    return partials.groupBy(*KEY).agg(F.sum("kept_edges").cast("bigint").alias("kept_edges"))
+    run_to_batches(edges, lambda batch: process_batch(batch, read_control()), out, checkpoint, state_partitions)
+    return (read_published(spark, out, PARTIAL_SCHEMA)
+            .groupBy(*KEY).agg(F.sum("kept_edges").cast("bigint").alias("kept_edges")))
