@@ -4,7 +4,7 @@ Each output is its own streaming query with its own checkpoint and a file
 sink, whose commit log makes every micro-batch visible once and atomically;
 a stopped job resumes from its checkpoint with no duplicates or gaps.
 Repeated deliveries are removed with ``dropDuplicates`` on the record id,
-whose keys live in the (RocksDB) state store; where redeliveries are known
+whose keys live in the state store; where redeliveries are known
 to arrive within a bounded delay, ``dropDuplicatesWithinWatermark`` on the
 arrival time bounds that state.
 """
