@@ -40,11 +40,11 @@ def window_vertex_summary(endpoints: DataFrame, size_ms: int, slide_ms: int) ->
 
 
 def window_distinct_vertices(endpoints: DataFrame, size_ms: int, slide_ms: int,
-                             rsd: float = 0.005) -> DataFrame:
+                             rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct vertex ids per window and label.
 
-    ``rsd`` 0.005 keeps estimates far inside 5% of the exact count while the
-    sketch stays a few kilobytes per group, merged map-side before the shuffle.
+    ``rsd`` 0.01 keeps estimates well inside 5% of the exact count.  A group's
+    sketch takes some ten kilobytes and is merged map-side before the shuffle.
     """
     windowed = with_fixed_windows(endpoints.select("ts", "vertex_label", "vertex_id"), size_ms, slide_ms)
     return (windowed.groupBy(*WINDOW_KEY, "vertex_label")

@@ -4,8 +4,8 @@ Each comment points to the target of its latest reply edge.  Following
 pointers one hop per step would need as many joins as the longest thread;
 doubling composes each pointer with the pointer it reaches, so after k
 rounds every comment has looked 2^k hops ahead and ``log2(#comments) + 1``
-rounds settle every chain.  A comment still unresolved then sits on a
-cycle.  Each round is one self-join on the comment id, checkpointed to cut
+rounds settle every chain; the work ends as soon as no comment moves.  A comment
+still unresolved then sits on a cycle.  Each round is one self-join on the comment id, checkpointed to cut
 lineage.
 """
 
@@ -27,7 +27,7 @@ def latest_parents(edges: DataFrame) -> DataFrame:
             .select("comment_id", F.col("p.dst_id").alias("parent_id"), F.col("p.dst_label").alias("parent_label")))
 
 
-def thread_roots(edges: DataFrame, checkpoint_every: int = 1) -> DataFrame:
+def thread_roots(edges: DataFrame) -> DataFrame:
     parents = latest_parents(edges)
     spark = edges.sparkSession
     n = parents.count()
@@ -36,7 +36,7 @@ def thread_roots(edges: DataFrame, checkpoint_every: int = 1) -> DataFrame:
     # state: the node reached, its label, hops so far; ``open`` while it is a comment with a parent.
     state = parents.select("comment_id", F.col("parent_id").alias("node"), F.col("parent_label").alias("label"),
                            F.lit(1).cast("bigint").alias("hops"))
-    for i in range(rounds):
+    for _ in range(rounds):
         ahead = state.select(F.col("comment_id").alias("node"), F.col("node").alias("n2"),
                              F.col("label").alias("l2"), F.col("hops").alias("h2"))
         moving = F.col("label") == "Comment"
@@ -45,9 +45,10 @@ def thread_roots(edges: DataFrame, checkpoint_every: int = 1) -> DataFrame:
             "comment_id",
             F.when(moving & F.col("n2").isNotNull(), F.col("n2")).otherwise(F.col("node")).alias("node"),
             F.when(moving & F.col("n2").isNotNull(), F.col("l2")).otherwise(F.col("label")).alias("label"),
-            F.when(moving & F.col("n2").isNotNull(), F.col("hops") + F.col("h2")).otherwise(F.col("hops")).alias("hops"))
-        if (i + 1) % checkpoint_every == 0:
-            state = state.checkpoint()
+            F.when(moving & F.col("n2").isNotNull(), F.col("hops") + F.col("h2")).otherwise(F.col("hops")).alias("hops"),
+            (moving & F.col("n2").isNotNull()).alias("moved")).checkpoint()
+        if state.where("moved").isEmpty():
+            break
     resolved = state.where(F.col("label") == "Weibo")
     return (parents.join(resolved, "comment_id", "left")
             .select("comment_id", "parent_id", "parent_label",

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgestream.operators import control as co
 from edgestream.operators import feed as fd
+from edgestream.operators import registry as rg
 from edgestream.operators import social as so
 from edgestream.operators import summary as su
 from edgestream.operators import trips as tr
 from edgestream.plans.social import REPORT_SIZE_MS, REPORT_SLIDE_MS
+from edgestream.session import source_dir
 from edgestream.sinks import publish_table
+from edgestream.sinks.tables import current_path, publish_together
 from edgestream.sources.logs import read_control_log, read_edge_feed, read_social_log, read_trip_log
 
 
@@ -44,51 +49,43 @@ def edges_by_label_layout_job(spark: SparkSession, root: str) -> DataFrame:
     return back.select(*so.EDGE_COLUMNS)
 
 
-def _outcomes(log: DataFrame, parsed: DataFrame, source: str) -> DataFrame:
+def _outcomes(parsed: DataFrame, source: str) -> DataFrame:
     """Per outcome: distinct records and deliveries (repeats included)."""
-    per_record = parsed.select("record_id", F.coalesce(F.col("reason"), F.lit("ok")).alias("outcome")).distinct()
-    deliveries = log.groupBy("record_id").agg(F.count(F.lit(1)).alias("n"))
-    return (per_record.join(deliveries, "record_id")
-            .groupBy("outcome").agg(F.count(F.lit(1)).alias("records"), F.sum("n").cast("bigint").alias("deliveries"))
+    outcome = F.coalesce(F.col("reason"), F.lit("ok")).alias("outcome")
+    per_record = parsed.groupBy("record_id", outcome).agg(F.count(F.lit(1)).alias("n"))
+    return (per_record.groupBy("outcome")
+            .agg(F.count(F.lit(1)).alias("records"), F.sum("n").cast("bigint").alias("deliveries"))
             .select(F.lit(source).alias("source"), "outcome", "records", "deliveries"))
 
 
 def ingest_quality_report_job(spark: SparkSession, root: str) -> DataFrame:
-    social = read_social_log(spark, root)
-    trip = read_trip_log(spark, root)
-    control = read_control_log(spark, root)
-    return (_outcomes(social, so.parse_social(social).select("record_id", "reason"), "social")
-            .unionByName(_outcomes(trip, tr.parse_trips(trip).select("record_id", "reason"), "trip"))
-            .unionByName(_outcomes(control, co.parse_control(control).select("record_id", "reason"), "control")))
+    return (_outcomes(so.parse_social(read_social_log(spark, root)), "social")
+            .unionByName(_outcomes(tr.parse_trips(read_trip_log(spark, root)), "trip"))
+            .unionByName(_outcomes(co.parse_control(read_control_log(spark, root)), "control")))
+
 
+def _merged(spark: SparkSession, root: str, name: str, occurrences: DataFrame, merge: Callable) -> DataFrame:
+    """Merge ``occurrences`` into the registry kept for the log in ``root``; return the new registry.
 
-def _slices(log: DataFrame) -> list:
-    """Slice boundaries of a log: its partitions, merged one after another."""
-    return sorted(r[0] for r in log.select("log_partition").distinct().collect())
+    The registry and the keys merged so far are stored as one version.
+    """
+    folder = source_dir(spark, name, root)
+    stored = current_path(spark, name, folder)
+    old = [spark.read.parquet(f"{stored}/{part}") if stored else None for part in ("registry", "merged")]
+    registry, merged = merge(*old, occurrences.checkpoint())
+    return publish_together(spark, {"registry": registry, "merged": merged}, folder)["registry"]
 
 
 def vertex_registry_merge_job(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the social log into the vertex registry one log partition at a time."""
-    from edgestream.operators import registry as rg
-    log = read_social_log(spark, root)
-    registry = seen = None
-    for part in _slices(log):
-        verts = so.social_vertices(log.where(F.col("log_partition") == part), with_edge=True)
-        registry, seen = rg.merge_vertices(registry, seen, verts)
-        registry, seen = registry.checkpoint(), seen.checkpoint()
-    return rg.vertex_table(registry)
+    """Upsert the social log's vertices into the stored registry; records merged before add nothing."""
+    vertices = so.social_vertices(read_social_log(spark, root), with_edge=True)
+    return rg.vertex_table(_merged(spark, root, "vertex_registry", vertices, rg.merge_vertices))
 
 
 def edge_registry_merge_job(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the social log into the edge registry one log partition at a time."""
-    from edgestream.operators import registry as rg
-    log = read_social_log(spark, root)
-    registry = seen = None
-    for part in _slices(log):
-        e = so.social_edges(log.where(F.col("log_partition") == part))
-        registry, seen = rg.merge_edges(registry, seen, e)
-        registry, seen = registry.checkpoint(), seen.checkpoint()
-    return rg.edge_table(registry)
+    """Upsert the social log's edges into the stored registry; records merged before add nothing."""
+    edges = so.social_edges(read_social_log(spark, root))
+    return rg.edge_table(_merged(spark, root, "edge_registry", edges, rg.merge_edges))
 
 
 def reply_thread_roots_job(spark: SparkSession, root: str) -> DataFrame:

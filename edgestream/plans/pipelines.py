@@ -132,7 +132,7 @@ def social_snapshot_batches(spark: SparkSession, root: str) -> DataFrame:
     detail = w.where(~F.col("with_grouping"))
     summary = w.where(F.col("with_grouping"))
 
-    d_edges = snp.snapshot_edges(detail, SNAPSHOT_KEY)
+    d_edges = snp.snapshot_edges(detail, SNAPSHOT_KEY).checkpoint()
     d_batches = snp.batched(d_edges, SNAPSHOT_KEY, MESSAGE_BATCH)
     verts = detail.select(*SNAPSHOT_KEY, F.inline(F.array(
         F.struct("record_id", "edge_id", "ts", F.lit(0).alias("_r"), F.col("src_id").alias("vertex_id"),
@@ -194,21 +194,19 @@ def summary_documents(rows: DataFrame, keys: list[str], position_batches: int |
     return j.withColumn("document", doc)
 
 
-def _closing_settings(windows: DataFrame, spark: SparkSession, root: str) -> DataFrame:
-    """The setting in force at each distinct window's last millisecond."""
-    distinct = windows.select(*WINDOW).distinct()
-    return stamp(distinct, settings(spark, root), last_ms(),
-                 ["vertex_label", "edge_label_filter", "version"]).drop("seq")
+def _kept_at_close(windowed: DataFrame, spark: SparkSession, root: str) -> DataFrame:
+    """Rows that pass the filters of the setting in force at their window's last millisecond."""
+    closing = stamp(windowed, settings(spark, root), last_ms(), ["vertex_label", "edge_label_filter", "version"])
+    v_ok, e_ok = substring_checks()
+    return closing.where(v_ok & e_ok)
 
 
 def detail_window_snapshots(spark: SparkSession, root: str) -> DataFrame:
     s = _social_stamped(spark, root, ["size_ms", "slide_ms", "with_grouping"], once=True)
     w = with_dynamic_windows(s.where(~F.col("with_grouping")), "size_ms", "slide_ms")
-    closing = _closing_settings(w, spark, root)
-    v_ok, e_ok = substring_checks()
-    kept = w.join(closing, WINDOW).where(v_ok & e_ok)
+    kept = _kept_at_close(w.drop("seq"), spark, root)
     key = WINDOW + ["version"]
-    latest = snp.snapshot_edges(kept, key)
+    latest = snp.snapshot_edges(kept, key).checkpoint()
     b = snp.batched(latest, key, DETAIL_BATCH)
     verts = kept.select(*key, F.inline(F.array(
         F.struct("record_id", "edge_id", "ts", F.lit(0).alias("_r"), F.col("src_id").alias("vertex_id"),
@@ -231,9 +229,7 @@ def summary_window_snapshots(spark: SparkSession, root: str) -> DataFrame:
                                                                     "edge_label", "dst_label"),
                              "size_ms", "slide_ms")
     counts = w.groupBy(*WINDOW, "src_label", "edge_label", "dst_label").agg(F.count(F.lit(1)).alias("edge_count"))
-    closing = _closing_settings(counts, spark, root)
-    v_ok, e_ok = substring_checks()
-    kept = counts.join(closing, WINDOW).where(v_ok & e_ok)
+    kept = _kept_at_close(counts, spark, root)
     merged = su.merge_relations(kept, extra_keys=["version"])
     split = su.split_self_loops(merged)
     docs = summary_documents(split, WINDOW + ["version"], weight_threshold=SUMMARY_WEIGHT)

@@ -119,12 +119,6 @@ def detail_documents(batches: DataFrame, vertex_attrs: DataFrame, keys: list[str
     return j.withColumn("document", doc)
 
 
-def stamp_windows(windows: DataFrame, spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
-    """Attach the setting in force at each window's last millisecond (windows are few)."""
-    distinct = windows.select(*WINDOW).distinct()
-    return stamp(distinct, settings(spark, root), last_ms(), columns)
-
-
 def decoded_once(spark: SparkSession, root: str) -> DataFrame:
     """Valid social edges with endpoint properties, decoded once and checkpointed.
 
@@ -148,8 +142,7 @@ def endpoint_occurrences(windowed: DataFrame, keys: list[str]) -> DataFrame:
 def snapshot_json_job(spark: SparkSession, root: str) -> DataFrame:
     windowed = with_fixed_windows(decoded_once(spark, root), REPORT_SIZE_MS, REPORT_SLIDE_MS)
     snap = snapshot_edges(windowed, WINDOW).checkpoint()
-    b = batched(snap, WINDOW, DETAIL_BATCH)
-    b = b.join(stamp_windows(snap, spark, root, ["version"]).drop("seq"), WINDOW)
+    b = stamp(batched(snap, WINDOW, DETAIL_BATCH), settings(spark, root), last_ms(), ["version"])
     verts = snapshot_vertices(endpoint_occurrences(windowed, WINDOW), WINDOW)
     docs = detail_documents(b, verts, WINDOW + ["version"], WINDOW, "version")
     return docs.select(*WINDOW, "batch", "document")

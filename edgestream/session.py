@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,6 +54,11 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
+def source_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder under the work folder where ``name`` keeps what it built from ``source`` between runs."""
+    return f"{work_dir(spark)}/{name}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def ensure_work_dir(spark: SparkSession, fallback: str) -> str:
     """Use the cluster's ``spark.checkpoint.dir``; set ``fallback`` only when none is set.
 

@@ -23,22 +23,38 @@ def table_root(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/tables/{name}"
 
 
+def _commit(spark: SparkSession, base: str, version: str, path: str) -> None:
+    log = spark.createDataFrame([(version, path)], "version STRING, path STRING")
+    log.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(
+        f"{base}/_versions")
+
+
+def _new_version() -> str:
+    return f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+
+
 def publish_table(spark: SparkSession, df: DataFrame, name: str,
                   partition_by: list[str] | None = None, root: str | None = None) -> DataFrame:
     """Write ``df`` as the new current version of table ``name``; return it read back."""
-    base = root or table_root(spark, name)
-    version = f"v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    base, version = root or table_root(spark, name), _new_version()
     path = f"{base}/{version}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    log = spark.createDataFrame([(version, path)], "version STRING, path STRING")
-    log.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(
-        f"{base}/_versions")
+    _commit(spark, base, version, path)
     return spark.read.parquet(path)
 
 
+def publish_together(spark: SparkSession, parts: dict[str, DataFrame], base: str) -> dict[str, DataFrame]:
+    """Write several tables as one version in the folder ``base``, so that readers never see them out of step."""
+    version = _new_version()
+    for part, df in parts.items():
+        df.write.mode("errorifexists").parquet(f"{base}/{version}/{part}")
+    _commit(spark, base, version, f"{base}/{version}")
+    return {part: spark.read.parquet(f"{base}/{version}/{part}") for part in parts}
+
+
 def current_path(spark: SparkSession, name: str, root: str | None = None) -> str | None:
     base = root or table_root(spark, name)
     try:
