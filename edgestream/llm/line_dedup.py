@@ -26,7 +26,7 @@ MASK = (1 << 64) - 1
 
 
 def chunks(text: str | None) -> list[tuple[int, int, int, int]]:
-    """First line, end line, hash and word count of each chunk, in order."""
+    """First line, end line, hash and word count of each chunk that has words, in order."""
     lines = (text or "").split("\n")
     words = [len(line.split()) for line in lines]
     hashes = [xxhash.xxh64_intdigest(line.encode()) for line in lines]
@@ -39,7 +39,8 @@ def chunks(text: str | None) -> list[tuple[int, int, int, int]]:
             whole = 0
             for x in hashes[first:i + 1]:
                 whole = (whole * 0x9E3779B97F4A7C15 + x + 1) & MASK
-            out.append((first, i + 1, whole, sum(words[first:i + 1])))
+            if any(words[first:i + 1]):
+                out.append((first, i + 1, whole, sum(words[first:i + 1])))
             first = i + 1
     return out
 
@@ -58,9 +59,8 @@ def _chunk_rows(docs: DataFrame, with_text: bool) -> DataFrame:
                 for i, text in enumerate(part.column("text").to_pylist()):
                     lines = (text or "").split("\n") if with_text else []
                     for n, (first, end, value, words) in enumerate(chunks(text)):
-                        if words:
-                            for name, x in zip(rows, (i, n, value - (1 << 63), words, "\n".join(lines[first:end]))):
-                                rows[name].append(x)
+                        for name, x in zip(rows, (i, n, value - (1 << 63), words, "\n".join(lines[first:end]))):
+                            rows[name].append(x)
                 kept = part.select(["doc_id", "key", "key2"]).take(pa.array(rows.pop("row"), pa.int64()))
                 found = [pa.array(v, t) for v, t in zip(rows.values(), (pa.int32(), pa.int64(), pa.int64(), pa.string()))]
                 yield pa.RecordBatch.from_arrays([*kept.columns, *found], [*kept.schema.names, *rows])
@@ -125,8 +125,8 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, drop_emptied: bo
 
 
 def without(text: str, gone: set[int]) -> str:
-    lines = text.split("\n")
-    return "\n".join(x for n, (a, b, _, _) in enumerate(chunks(text)) if n not in gone for x in lines[a:b])
+    removed = {i for n, (a, b, _, _) in enumerate(chunks(text)) if n in gone for i in range(a, b)}
+    return "\n".join(x for i, x in enumerate(text.split("\n")) if i not in removed)
 
 
 def repeat_report(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

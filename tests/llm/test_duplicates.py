@@ -71,6 +71,15 @@ def test_shared_passage_goes_from_all_but_the_first(spark):
             assert sum(x in rows[i] for x in short.split("\n")) <= 7
 
 
+def test_shared_paragraphs_with_blank_lines_between_go(spark):
+    paragraphs = [" ".join(f"{name}{i}" for i in range(20)) for name in ("red", "green", "blue")]
+    texts = ["\n\n".join([f"opening {i}", *paragraphs, f"closing {i}"]) for i in range(3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r.text for r in line_dedup.remove_repeats(docs).collect()}
+    assert rows[0] == texts[0]
+    assert [rows[i].split() for i in (1, 2)] == [["opening", str(i), "closing", str(i)] for i in (1, 2)]
+
+
 def test_line_dedup_of_odd_rows(spark, odd_docs, no_docs):
     kept = line_dedup.remove_repeats(odd_docs)
     assert kept.columns == odd_docs.columns and kept.count() == odd_docs.count()
