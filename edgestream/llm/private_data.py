@@ -47,7 +47,7 @@ def count_between(text: Column, low: int, high: int) -> Column:
     return F.length(digits(text)).between(low, high)
 
 
-BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 
 @dataclass(frozen=True)

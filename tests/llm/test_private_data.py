@@ -39,6 +39,7 @@ def test_base_kinds_equal_plain_search(spark):
     # All addresses and numbers are made up.
     random.seed(3)
     texts = [None, "", "a@b.com_x@y.z a.b@@c.d é@é x@y x@y.z.", "1.2.3.4.5.6.7.8 256.1.1.1 001.02.3.255 1.2.3",
+             "10.0.0.1 127.0.0.1, 192.168.0.1 0.0.0.0 00.1.000.2 0256.0.0.1 1.0.0.00",
              "4111 1111 1111 1111 and 4111-1111-1111-1111-9999 +1 (407) 555-7710", "+1234567890123456 +12 345 6789 01"]
     texts += ["".join(random.choice("12 3.4@a-+( )b_é%") for _ in range(random.choice([30, 200]))) for _ in range(1500)]
     assert spans(spark, texts, only_base=True) == [plain(t) for t in texts]
