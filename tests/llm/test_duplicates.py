@@ -68,7 +68,7 @@ def test_shared_passage_goes_from_all_but_the_first(spark):
         elif i % 3 == 1:
             assert long not in rows[i]
         else:
-            assert sum(x in rows[i] for x in short.split("\n")) <= 7
+            assert not any(x in rows[i] for x in short.split("\n"))
 
 
 def test_shared_paragraphs_with_blank_lines_between_go(spark):
@@ -80,6 +80,38 @@ def test_shared_paragraphs_with_blank_lines_between_go(spark):
     assert [rows[i].split() for i in (1, 2)] == [["opening", str(i), "closing", str(i)] for i in (1, 2)]
 
 
+def test_every_shared_passage_of_over_50_words_goes_whole(spark):
+    random.seed(4)
+    line = lambda n: " ".join("".join(random.choices("abcdefgh", k=7)) for _ in range(n))
+    shapes = [[11] * 5, [10] * 6, [10] * 8, [3] * 17, [26, 25], [12, 9, 10, 10, 10], [9, 10, 10, 10, 12]] * 15
+    while len(shapes) < 400:
+        shape = []
+        while sum(shape) <= 50:
+            shape.append(random.choice([random.randint(1, 11), random.randint(1, 30)]))
+        shapes.append(shape)
+    texts, own = [], []
+    shared = [[line(n) for n in shape] for shape in shapes]
+    for passage in (*shared, *shared):
+        around = [[line(random.randint(1, 20)) for _ in range(random.randint(0, 4))] for _ in range(2)]
+        own.append(around[0] + around[1])
+        texts.append("\n".join([*around[0], random.choice(["\n", "\n\n"]).join(passage), *around[1]]))
+    # An earlier document that has one line of each passage hides none of them.
+    texts.insert(0, "\n".join(f"{p[len(p) // 2]}\n{line(3)}" for p in shared if max(map(len, p)) < 90))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    rows = {r.doc_id: r.text for r in line_dedup.remove_repeats(docs, drop_emptied=False).collect()}
+    assert all(rows[i] == texts[i] for i in range(len(shared) + 1))
+    left = [[x for x in rows[i + 1].split("\n") if x] for i in range(len(shared), 2 * len(shared))]
+    assert left == own[len(shared):]
+
+
+def test_stock_lines_and_first_copies_stay(spark):
+    stock = [f"stock phrase {i}" for i in range(12)]
+    texts = ["\n".join(stock), "\n".join(stock[::-1]), "\n".join(["five words on each line"] * 20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r.text for r in line_dedup.remove_repeats(docs).collect()}
+    assert rows == {0: texts[0], 1: texts[1], 2: "\n".join(["five words on each line"] * 5)}
+
+
 def test_line_dedup_of_odd_rows(spark, odd_docs, no_docs):
     kept = line_dedup.remove_repeats(odd_docs)
     assert kept.columns == odd_docs.columns and kept.count() == odd_docs.count()
