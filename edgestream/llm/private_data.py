@@ -66,13 +66,21 @@ class Kind:
     bonus: float = 0.0
 
 
+#: Countries by the number of characters in their IBANs, so that a match ends where the IBAN does.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU"}
+IBAN = "|".join(f"(?:{names.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{size - 4}}}+" for size, names in IBAN_COUNTRIES.items())
 LOCAL = "[A-Za-z0-9._%+-]"
 KINDS = (
     Kind("email", rf"(?:\G|(?<!{LOCAL})){LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", lambda m: F.lit(True), "@[A-Za-z0-9-]"),
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", lambda m: m.rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}\z"), r"[0-9]\.[0-9]"),
     Kind("card", r"(?:\G|(?<![0-9]))[0-9](?:[ -]?[0-9]){13,}+", lambda m: count_between(m, 14, 19) & luhn(m), "[0-9](?:[ -]?[0-9]){13}"),
     Kind("phone", r"\+[0-9](?:[ ().-]*+[0-9])++", lambda m: count_between(m, 10, 15), r"\+[0-9]"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", mod97, "[A-Z]{2}[0-9]{2}",
+    Kind("iban", rf"(?<![A-Za-z0-9])(?:{IBAN})(?![A-Za-z0-9])", mod97, "[A-Z]{2}[0-9]{2}",
          score=0.8, context=r"(?i)iban|account|konto|compte|cuenta", bonus=0.2),
     Kind("secret", r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}+", lambda m: m.rlike("[0-9]") & m.rlike("[A-Za-z]"),
          r"(?i)(?:token|secret|passw|key)[a-z\"']*\s*[:=]",

@@ -52,6 +52,16 @@ def test_further_kinds_need_checksum_or_context(spark):
     assert spans(spark, texts) == ["iban:0:27", "", "secret:9:36", "", "id_number:4:15", ""]
 
 
+def test_ibans_end_where_their_country_says(spark):
+    # Published sample account numbers; the text after them is made up.
+    ibans = ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "FR14 2004 1010 0505 0001 3M02 606", "NO93 8601 1117 947"]
+    after = [" The", " BIC DEUTDEFF", " 100 EUR", " A", ", B", f" {ibans[0]}"]
+    found = spans(spark, [x + y for x in ibans for y in after])
+    for text, (iban, rest) in zip(found, [(x, y) for x in ibans for y in after]):
+        expected = [f"iban:0:{len(iban)}"] + [f"iban:{len(iban) + 1}:{len(iban) + len(rest)}"] * (rest == after[-1])
+        assert [x for x in text.split(",") if x.startswith("iban")] == expected
+
+
 def test_long_runs_take_linear_time(spark, odd_docs, no_docs):
     assert spans(spark, ["a" * 300_000, "1" * 300_000, "1 " * 100_000, "a@" * 100_000])[0] == ""
     assert private_data.find_private_data(odd_docs).count() == odd_docs.count()
