@@ -38,3 +38,21 @@ def test_rerun_publishes_only_missing_days(spark, tiny):
     assert fs.getFileStatus(filesystem(spark, f"{out}/part={parts[1]}")[1]).getModificationTime() == kept
     assert len(whole) == (pipelines.detail_window_snapshots(spark, root).count()
                           + pipelines.summary_window_snapshots(spark, root).count())
+
+
+def test_grown_log_publishes_changed_windows_anew(spark, tiny):
+    def documents(root):
+        return bag([(*r[:5], "".join(sorted(r.document))) for r in snapshot_publish_job(spark, root).select(*COLUMNS).collect()])
+
+    grown, whole = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    for root in (grown, whole):
+        shutil.copy(f"{tiny}/control_log.parquet", root)
+    log = spark.read.parquet(f"{tiny}/social_log.parquet")
+    log.where(F.col("log_partition") < 3).write.parquet(f"{grown}/social_log.parquet")
+    log.write.parquet(f"{whole}/social_log.parquet")
+    first = documents(grown)
+    log.where(~(F.col("log_partition") < 3)).write.mode("append").parquet(f"{grown}/social_log.parquet")
+    assert first != documents(grown) == documents(whole)
+    parts = published_parts(spark, source_dir(spark, "snapshot_documents", grown))
+    assert documents(grown) == documents(whole)
+    assert sorted(published_parts(spark, source_dir(spark, "snapshot_documents", grown))) == sorted(parts)
