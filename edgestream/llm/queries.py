@@ -7,8 +7,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgestream.llm import (leaks, line_dedup, packing, private_data, quality_model, quality_rules, simhash, token_store,
-                            url_filter, warc)
+from edgestream.llm import (language, leaks, line_dedup, packing, private_data, quality_model, quality_rules, simhash,
+                            token_store, url_filter, warc)
 from edgestream.llm.storage import run_dir, stored, table
 from edgestream.llm.tokens import vocabulary_path
 
@@ -89,6 +89,15 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", simhash.hexadecimal("bits").alias("fingerprint"), "component_id")
 
 
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, learned from those that are not held out."""
+    docs = table(spark, root, "documents").select("doc_id", "lang", "text")
+    kept_apart = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    found = language.identify(docs.drop("lang"), language.train(docs.where(~kept_apart)))
+    return found.select("doc_id", kept_apart.alias("held_out"), F.col("nearest").alias("lang_pred"), "score",
+                        (F.col("language") == language.UNKNOWN).alias("rejected"))
+
+
 def vocabulary() -> str:
     """The public tokenizer's file, as text: it travels to the tasks with their code."""
     return Path(vocabulary_path()).read_text(encoding="utf-8")
