@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from edgestream.llm.batches import text_slices
+from edgestream.llm.storage import stored
 
 GRAM = 4
 OPEN, CLOSE = "\x02" * (GRAM - 1), "\x03"
@@ -88,6 +89,9 @@ class Model:
         codes = _code_points("".join([OPEN + w + CLOSE for w in words]))
         hashes = _suffix_hashes(codes)
         at = np.flatnonzero(codes != ord(OPEN[0]))
+        # An n-gram costs the same wherever it stands, so each distinct one is looked up once.
+        _, first, which = np.unique(hashes[GRAM][at], return_index=True, return_inverse=True)
+        at = at[first]
         sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
         out = np.zeros((len(words), len(self.tables)))
         for i, name in enumerate(self.languages):
@@ -96,7 +100,7 @@ class Model:
             for k in range(1, GRAM + 1):
                 seen = _find(keys, values, hashes[k][at], 0.0)
                 chance = seen + _find(keys, values, hashes[k - 1][at - 1] ^ WEIGHT, 1.0) * chance
-            out[:, i] = np.add.reduceat(-np.log2(chance), np.cumsum(sizes) - sizes)
+            out[:, i] = np.add.reduceat(-np.log2(chance)[which], np.cumsum(sizes) - sizes)
         return out
 
 
@@ -130,7 +134,8 @@ def probabilities(words: DataFrame) -> DataFrame:
     whole = F.concat(F.lit(OPEN), "word", F.lit(CLOSE))
     grams = words.select("lang", "n", F.explode(F.transform(
         F.sequence(F.lit(1), F.length("word") + 1), lambda i: F.substring(whole, i, F.lit(GRAM)))).alias("gram"))
-    level = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    # All orders come from this small table, so the texts are read once.
+    level = stored(grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "ngrams")
     levels = []
     for size in range(GRAM, 0, -1):
         levels.append(level.withColumn("size", F.lit(size)))
