@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from edgestream.llm.batches import text_slices
 from edgestream.llm.storage import stored
-from edgestream.llm.tokens import Encoder
+from edgestream.llm.tokens import shared_encoder
 
 CAPACITY = 4096
 ROUNDS = 8
@@ -120,7 +120,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end
     null text is empty and gives one piece with the end id alone.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
+        encoder = shared_encoder(vocabulary)
         for part in text_slices(batches):
             ids, sizes = encoder.encode(part.column("text"), end_id)
             pieces = -(-sizes // capacity)

@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 
 from edgestream.llm.batches import text_slices
 from edgestream.llm.storage import stored
-from edgestream.llm.tokens import Encoder
+from edgestream.llm.tokens import shared_encoder
 
 END_ID = 2
 LEVEL = 3
 BLOCK_BYTES = 1 << 20
+#: Compressed bytes that one task puts in order.
+RANGE_BYTES = 64 << 20
 #: The dictionary's size, and how many documents, with how many ids each, it is trained on at most.
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_DOCUMENTS = 1500
@@ -39,7 +41,7 @@ def serialize(ids: np.ndarray) -> bytes:
 def train_dictionary(docs: DataFrame, vocabulary: str) -> bytes:
     """A dictionary from a bounded sample of documents, chosen by a hash of ``doc_id``; empty where they are too few."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
+        encoder = shared_encoder(vocabulary)
         for part in text_slices(batches):
             ids, sizes = encoder.encode(part.column("text"), END_ID)
             samples = [serialize(x[:SAMPLE_IDS]) for x in np.split(ids, np.cumsum(sizes)[:-1])] if len(sizes) else []
@@ -76,7 +78,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str) -> None:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = Encoder(vocabulary), _packer(dictionary)
+        encoder, packer = shared_encoder(vocabulary), _packer(dictionary)
         for part in text_slices(batches):
             ids, sizes = encoder.encode(part.column("text"), END_ID)
             frames = [packer.compress(serialize(x)) for x in np.split(ids, np.cumsum(sizes)[:-1])]
@@ -100,7 +102,9 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str) -> None:
     schema = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("dictionary_sha256", pa.string()), ("n_tokens", whole),
                         ("doc_ids", pa.list_(frames.limit(0).toArrow().schema.field("doc_id").type)),
                         ("sizes", pa.list_(whole)), ("ends", pa.list_(whole)), ("payload", pa.binary())])
-    blocks = frames.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_tokens", "frame").mapInArrow(
+    size = frames.agg(F.sum(F.length("frame"))).first()[0] or 0
+    ranges = max(spark.sparkContext.defaultParallelism, -(-size // RANGE_BYTES))
+    blocks = frames.repartitionByRange(ranges, "doc_id").sortWithinPartitions("doc_id", "n_tokens", "frame").mapInArrow(
         block, f"part int, block int, dictionary_sha256 string, n_tokens long, doc_ids array<{kind}>, sizes array<long>, "
                "ends array<long>, payload binary")
     (blocks.withColumns({"first_id": F.array_min("doc_ids"), "last_id": F.array_max("doc_ids")})

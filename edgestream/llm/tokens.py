@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -86,3 +87,9 @@ class Encoder:
         ends = np.cumsum(used, dtype=np.int32)
         where = np.repeat(firsts[order] - (ends - used), used) + np.arange(used.sum(), dtype=np.int32)
         return ids[where], np.diff(ends[last + np.arange(len(last))], prepend=0)
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(vocabulary: str) -> Encoder:
+    """The encoder of this Python worker, which knows the words of the tasks before."""
+    return Encoder(vocabulary)
