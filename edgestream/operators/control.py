@@ -49,7 +49,7 @@ def duration_ms(text: Column) -> Column:
     for name, ms in UNIT_MS.items():
         expr = F.when(unit == name, F.try_multiply(n, F.lit(ms))).otherwise(expr)
     for name, div in UNIT_DIVISOR.items():
-        expr = F.when(unit == name, F.floor(n / F.lit(div)).cast("bigint")).otherwise(expr)
+        expr = F.when(unit == name, F.call_function("div", n, F.lit(div))).otherwise(expr)
     return F.when(F.coalesce(text.rlike(DURATION_TEXT), F.lit(False)), expr)
 
 
@@ -58,7 +58,7 @@ def label_list(text: Column) -> Column:
 
     Null, '' and the text 'null' mean no filter (an empty list).
     """
-    stripped = F.regexp_replace(text, ",+$", "")
+    stripped = F.regexp_replace(text, r",+\z", "")
     empty = F.array().cast("array<string>")
     return (F.when(text.isNull() | (text == "null") | (stripped == ""), empty)
             .otherwise(F.split(stripped, ",", -1)))

@@ -5,7 +5,8 @@ flat form.  Column-level mappers are plain ``DataFrame -> DataFrame``
 functions; a per-record Python function is run with ``mapInPandas``, one
 Arrow batch at a time inside the executors.  A *transform* is any
 ``DataFrame -> DataFrame`` function; ``apply_transforms`` chains them with
-``DataFrame.transform``.
+``DataFrame.transform``.  A *predicate* decides over each result row and the
+setting in force; a *sink* receives the rows that are kept.
 """
 
 from __future__ import annotations
@@ -15,14 +16,19 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgestream.operators.asof import stamp
+from edgestream.operators.control import SETTINGS_COLUMNS
+
 CANONICAL_SCHEMA = ("edge_id STRING, edge_label STRING, ts TIMESTAMP, edge_count BIGINT, src_id STRING, "
                     "src_label STRING, dst_id STRING, dst_label STRING")
 CANONICAL_COLUMNS = [f.split()[0] for f in CANONICAL_SCHEMA.split(", ")]
 
 RecordMapper = Callable[[str], Iterable[dict]]
+Predicate = Callable[[Column, Column], Column]
+Sink = Callable[[DataFrame], None]
 
 
 def map_records(records: DataFrame, mapper: RecordMapper, column: str = "value",
@@ -61,3 +67,18 @@ def _ship_by_value(fn) -> None:
 def apply_transforms(edges: DataFrame, *transforms: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Chain user graph operators, each an edge-table-to-edge-table function."""
     return reduce(lambda df, t: df.transform(t), transforms, edges)
+
+
+def filter_results(results: DataFrame, settings: DataFrame, at: Column, keep: Predicate, sink: Sink) -> None:
+    """Hand the rows of ``results`` that ``keep`` accepts to ``sink``, each with the ``setting`` in force at ``at``.
+
+    ``keep`` gets the row and the setting as structs and returns a boolean
+    column, made of Spark functions or of a user-defined function; null drops
+    the row.  ``sink`` gets a table and may do anything with it.  It is called once per
+    run, so one that replaces its output, as a published table does, holds each
+    row once after a rerun.
+    """
+    stamped = stamp(results, settings.select(F.struct(*SETTINGS_COLUMNS).alias("setting"), "seq", "valid_from", "valid_to"),
+                    at, ["setting"]).select(*results.columns, "setting")
+    row = F.struct(*results.columns)
+    sink(stamped.where(F.coalesce(keep(row, F.col("setting")), F.lit(False))))

@@ -205,9 +205,16 @@ def vertex_properties(ep: str, vtype: Column) -> Column:
     return F.struct(name, city, gender, age, agent, des)
 
 
+PROPERTY_INPUTS = ["src_type", "dst_type", "src", "dst"]
+
+
+def with_properties(valid: DataFrame, *more: str) -> DataFrame:
+    """Valid parsed records as edges with endpoint types and typed endpoint property structs."""
+    return valid.select(*more, *EDGE_COLUMNS, "src_type", "dst_type",
+                        vertex_properties("src", F.col("src_type")).alias("src_props"),
+                        vertex_properties("dst", F.col("dst_type")).alias("dst_props"))
+
+
 def edges_with_properties(log: DataFrame) -> DataFrame:
-    """Valid edges plus endpoint types and typed endpoint property structs."""
-    v = valid_records(log, EDGE_COLUMNS + ["src_type", "dst_type", "src", "dst"])
-    return v.select(*EDGE_COLUMNS, "src_type", "dst_type",
-                    vertex_properties("src", F.col("src_type")).alias("src_props"),
-                    vertex_properties("dst", F.col("dst_type")).alias("dst_props"))
+    """One edge with properties per distinct valid record of the log."""
+    return with_properties(valid_records(log, EDGE_COLUMNS + PROPERTY_INPUTS))

@@ -50,10 +50,19 @@ def _occurs_in(label: Column, text: Column) -> Column:
     return F.coalesce(F.contains(text, label), F.lit(False))
 
 
+def _raw_checks(row, vertex_text: Column, edge_text: Column) -> tuple[Column, Column]:
+    v_ok = ((F.coalesce(vertex_text, F.lit("")) == "") | _occurs_in(row("src_label"), vertex_text)
+            | _occurs_in(row("dst_label"), vertex_text))
+    return v_ok, (F.coalesce(edge_text, F.lit("")) == "") | _occurs_in(row("edge_label"), edge_text)
+
+
 def substring_checks(vertex_text: str = "vertex_label", edge_text: str = "edge_label_filter"
                      ) -> tuple[Column, Column]:
     """(vertex filter passes, relation filter passes) matching labels inside raw texts."""
-    vt, et = F.col(vertex_text), F.col(edge_text)
-    v_ok = (F.coalesce(vt, F.lit("")) == "") | _occurs_in(F.col("src_label"), vt) | _occurs_in(F.col("dst_label"), vt)
-    e_ok = (F.coalesce(et, F.lit("")) == "") | _occurs_in(F.col("edge_label"), et)
-    return v_ok, e_ok
+    return _raw_checks(F.col, F.col(vertex_text), F.col(edge_text))
+
+
+def passes_raw_filters(row: Column, vertex_text: Column, edge_text: Column) -> Column:
+    """Whether the labels in the struct ``row`` pass both filters, matching labels inside raw texts."""
+    v_ok, e_ok = _raw_checks(lambda name: row[name], vertex_text, edge_text)
+    return v_ok & e_ok

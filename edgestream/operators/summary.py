@@ -40,15 +40,17 @@ def window_vertex_summary(endpoints: DataFrame, size_ms: int, slide_ms: int) ->
 
 
 def window_distinct_vertices(endpoints: DataFrame, size_ms: int, slide_ms: int,
-                             rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct vertex ids per window and label.
+                             precision: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct vertex ids per window and label.
 
-    ``rsd`` 0.01 keeps estimates well inside 5% of the exact count.  A group's
-    sketch takes some ten kilobytes and is merged map-side before the shuffle.
+    With ``precision`` 14 the standard error is 0.8%.  Small groups are kept as
+    lists of hashes and so are counted exactly.  A sketch takes at most some
+    sixteen kilobytes and is merged map-side before the shuffle.
     """
     windowed = with_fixed_windows(endpoints.select("ts", "vertex_label", "vertex_id"), size_ms, slide_ms)
+    sketch = F.hll_sketch_agg("vertex_id", precision)
     return (windowed.groupBy(*WINDOW_KEY, "vertex_label")
-            .agg(F.approx_count_distinct("vertex_id", rsd).cast("double").alias("distinct_vertices")))
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("distinct_vertices")))
 
 
 def summary_union(edge_summary: DataFrame, vertex_summary: DataFrame) -> DataFrame:

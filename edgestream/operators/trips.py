@@ -34,7 +34,7 @@ HEADER_FIRST_FIELD = "tripduration"
 CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*)'
 
 # Trip times: yyyy-[m]m-[d]d hh:mm:ss with an optional fraction of 1-9 digits.
-TIME_TEXT = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.([0-9]{1,9}))?$"
+TIME_TEXT = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.([0-9]{1,9}))?\z"
 
 RELATIONS = ["Ride", "TripFrom", "TripTo", "RiddenFrom", "RiddenTo"]
 ID_ROLES = ["rider"] + RELATIONS

@@ -77,7 +77,8 @@ def edge_messages_job(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("record_id", "version", edge_message(rows).alias("doc"))
 
 
-def _kept_windowed(stamped: DataFrame) -> DataFrame:
+def kept_windowed(stamped: DataFrame) -> DataFrame:
+    """Stamped edges that pass their setting's exact label filters, in every window of that setting."""
     v_ok, e_ok = exact_checks()
     return with_dynamic_windows(stamped.where(v_ok & e_ok), "size_ms", "slide_ms")
 
@@ -127,8 +128,11 @@ def social_snapshot_batches(spark: SparkSession, root: str) -> DataFrame:
     windowed edges per label triple.  The mode is part of the version, so a
     key holds one kind only.
     """
-    w = _social_stamped(spark, root, CONTROL_COLUMNS, once=True)
-    w = _kept_windowed(w)
+    return snapshot_batches(kept_windowed(_social_stamped(spark, root, CONTROL_COLUMNS, once=True)))
+
+
+def snapshot_batches(w: DataFrame) -> DataFrame:
+    """The documents of ``social_snapshot_batches`` for stamped, filtered and windowed edges."""
     detail = w.where(~F.col("with_grouping"))
     summary = w.where(F.col("with_grouping"))
 

@@ -88,3 +88,9 @@ def kafka_records(raw: DataFrame) -> DataFrame:
         F.col("timestamp").alias("log_time"),
         F.col("value").cast("string").alias("value"),
     )
+
+
+def kafka_messages(raw: DataFrame) -> DataFrame:
+    """Kafka's columns as messages of one or more topics, each known by topic, partition and offset."""
+    return raw.select("topic", F.col("partition").alias("log_partition"), F.col("offset").alias("log_offset"),
+                      F.col("timestamp").alias("log_time"), F.col("value").cast("string").alias("value"))

@@ -13,20 +13,22 @@ def _log(spark, values):
 
 def test_duration_laws(spark):
     texts = ["60.seconds", "1.minutes", "1.MINUTES", "1.minute", "1.5.hours", "30 seconds", "-5.minutes",
-             "0.seconds", "500.milliseconds", "1500.microseconds", "1.days"]
+             "0.seconds", "500.milliseconds", "1500.microseconds", "1.days", "9007199254740993000.microseconds"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = dict(df.select("t", co.duration_ms(F.col("t")).alias("ms")).collect())
     assert got == {"60.seconds": 60000, "1.minutes": 60000, "1.MINUTES": 60000, "1.minute": None,
                    "1.5.hours": None, "30 seconds": None, "-5.minutes": None, "0.seconds": 0,
-                   "500.milliseconds": 500, "1500.microseconds": 1, "1.days": 86400000}
+                   "500.milliseconds": 500, "1500.microseconds": 1, "1.days": 86400000,
+                   "9007199254740993000.microseconds": 9007199254740993}
 
 
 def test_label_lists(spark):
-    texts = ["Tag,Comment", "Tag, User", ",", "At|Author", ",User", "", "null", "a,,b,,"]
+    texts = ["Tag,Comment", "Tag, User", ",", "At|Author", ",User", "", "null", "a,,b,,", "User,\n"]
     df = spark.createDataFrame([(t,) for t in texts] + [(None,)], "t string")
     got = {r.t: r.l for r in df.select("t", co.label_list(F.col("t")).alias("l")).collect()}
     assert got == {"Tag,Comment": ["Tag", "Comment"], "Tag, User": ["Tag", " User"], ",": [],
                    "At|Author": ["At|Author"], ",User": ["", "User"], "": [], "null": [], "a,,b,,": ["a", "", "b"],
+                   "User,\n": ["User", "\n"],
                    None: []}
 
 

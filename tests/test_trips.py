@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from edgestream.operators import trips as tr
 from edgestream.sources.logs import TRIP_LOG_SCHEMA, read_trip_log
@@ -16,6 +17,12 @@ def test_trip_parse_matches_python_csv(spark, request, which):
     assert tr.trip_edges(tr.valid_trips(log, tr.TRIP_COLUMNS)).count() == 5 * len(want)
 
 
+def test_times_with_anything_behind_them_are_rejected(spark):
+    texts = ["2024-01-01 08:00:00", "2024-01-01 08:00:00\n", "2024-01-01 08:00:00.5 "]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(tr.trip_time(F.col("t")).isNotNull().alias("ok"))
+    assert [r.ok for r in df.collect()] == [True, False, False]
+
+
 def test_hand_written_trip(spark):
     # Made-up trip lines for the test.
     line = ('600,"2024-01-01 08:00:00.1230","2024-01-01 08:10:00.1230",7,"Pier 4, North",40.70,-74.01,9,'
