@@ -16,14 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgestream.llm.batches import text_bytes, text_slices
+from edgestream.llm.storage import stored
 
 PASSAGE_BYTES = 1024
 FEATURES = 384
 HIDDEN = 24
 EPOCHS = 40
-#: Training reads at most so many labelled documents, and so many evenly spread passages of each.
+#: Training reads at most so many labelled documents, with so many passages in all: if they have more, the longest are left out.
 TRAINING_DOCUMENTS = 6000
-TRAINING_PASSAGES = 16
+TRAINING_PASSAGES = 40_000
+#: A longer text is encoded in parts of this size, which end between two passages.
+PART_BYTES = 2 << 20
 THRESHOLD = 0.7
 
 
@@ -35,6 +38,14 @@ def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     passage's length.
     """
     data, lengths = text_bytes(texts)
+    if len(texts) == 1 and len(data) > PART_BYTES:
+        parts = [data[i:i + PART_BYTES] for i in range(0, len(data), PART_BYTES)]
+        x = np.concatenate([_passages(p, np.array([len(p)]))[0] for p in parts])
+        return x, np.array([len(x)])
+    return _passages(data, lengths)
+
+
+def _passages(data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     counts = np.maximum(1, -(-lengths // PASSAGE_BYTES))
     first = np.cumsum(counts) - counts
     place = np.arange(len(data), dtype=np.int64) - np.repeat(np.cumsum(lengths) - lengths, lengths)
@@ -149,25 +160,32 @@ def _gradients(model: Model, x: np.ndarray, counts: np.ndarray, labels: np.ndarr
 
 
 def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> Model:
-    """Learns from at most ``limit`` labelled documents, chosen by a hash of ``doc_id``.
+    """Learns from the whole texts of at most ``limit`` labelled documents, chosen by a hash of ``doc_id``.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1).  Rows with other values
-    are passed over; an id labelled both ways counts as 0.
+    are passed over; an id labelled both ways counts as 0, and of several texts
+    with one id the first in order counts.
     """
     some = (labels.where("doc_id is not null and quality in (0, 1)")
             .groupBy("doc_id").agg(F.min("quality").alias("quality"))
             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
 
+    texts = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
+    size = F.greatest(F.lit(1), F.ceil(F.coalesce(F.octet_length("text"), F.lit(0)) / PASSAGE_BYTES))
+    texts = stored(texts.withColumn("size", size), "labelled")
+    longest, total = 0, 0
+    for row in texts.groupBy("size").count().orderBy("size").collect():  # at most one row per document
+        total += row["size"] * row["count"]
+        longest = row["size"] if total <= TRAINING_PASSAGES else longest
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             x, counts = passages(part.column("text"))
-            ends = np.cumsum(counts)
-            bags = [x[np.unique(np.linspace(e - n, e - 1, min(n, TRAINING_PASSAGES)).astype(int))].tobytes()
-                    for e, n in zip(ends, counts)]
+            bags = [b.tobytes() for b in np.split(x, np.cumsum(counts)[:-1])]
             yield pa.RecordBatch.from_arrays([part.column("quality"), pa.array(bags, pa.binary())],
                                              ["quality", "bag"])
 
-    found = (docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("quality", "text")
+    found = (texts.where(F.col("size") <= longest).orderBy("doc_id").select("quality", "text")
              .mapInArrow(run, f"quality {labels.schema['quality'].dataType.simpleString()}, bag binary")).toArrow()
     bags = [np.frombuffer(b.as_py(), np.float32).reshape(-1, FEATURES) for b in found.column("bag")]
     counts = np.array([len(b) for b in bags], np.int64)

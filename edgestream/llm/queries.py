@@ -75,12 +75,12 @@ def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Writes all pages as WARC archives with their index, and lists what the archives hold."""
+    """Writes all pages as WARC archives with their index, and lists the records at the places that the index gives."""
     path = run_dir(spark, "archive")
     warc.write_archive(table(spark, root, "pages"), f"{path}/warc")
     records = stored(warc.read_archive(spark, f"{path}/warc"), "records")
     warc.write_index(records, f"{path}/index")
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return records.join(warc.read_index(spark, f"{path}/index"), ["file", "offset", "length"]).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from edgestream.llm.storage import run_dir, stored
 
 DAMPING = 0.85
-ROUNDS = 12
+#: The ranks that are still to be passed on when the work ends, as a share of all.
+TOLERANCE = 0.01
 CHECKPOINT_EVERY = 4
+#: Domains under which strangers register names: registries' second level, and sites that host others.
+SHARED_DOMAIN = r"^((ac|co|com|edu|go|gob|gov|mil|ne|net|nom|or|org)\.[a-z]{2}|(blogspot|wordpress|tumblr|appspot|herokuapp)\.com|(github|gitlab)\.io)$"
 #: A host is blocked when its distrust is at least so many times its trust.
 DISTRUST_RATIO = 2.0
 
@@ -60,43 +63,48 @@ def host_edges(pages: DataFrame) -> DataFrame:
     """``src``, ``dst`` and ``links``: links between hosts, counted over all pages (``host, html``).
 
     A relative link stays on its host.  Each host also links to its parent
-    domain and back, as subdomains share an owner.
+    domain and back, as subdomains share an owner, unless anyone can register
+    names there.
     """
     targets = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(r"""(?i)href\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""), 1)
     linked = pages.where("host <> ''").select(F.col("host").alias("src"), F.explode(targets).alias("dst"))
     linked = linked.groupBy("src", F.lower("dst").alias("dst")).agg(F.count("*").alias("links"))
     known = pages.where("host <> ''").select("host").distinct()
     parent = F.regexp_replace("host", r"^[^.]+\.", "")
-    owned = known.where(parent.contains(".")).select(F.col("host").alias("src"), parent.alias("dst"), F.lit(1).alias("links"))
+    owned = known.where(parent.contains(".") & ~parent.rlike(SHARED_DOMAIN)).select(F.col("host").alias("src"), parent.alias("dst"), F.lit(1).alias("links"))
     both = owned.union(owned.select("dst", "src", "links"))
     return linked.union(both).where("src <> dst").groupBy("src", "dst").agg(F.sum("links").alias("links"))
 
 
-def page_rank(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """``host`` and ``rank``: PageRank that restarts at ``seeds`` (``host, weight``).
+def page_rank(edges: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """``host`` and ``rank``: PageRank that restarts at ``seeds`` (``host, weight``); ranks sum to 1.
 
-    Hosts without links give their rank back to the seeds.  Without any seed
-    there are no ranks.
+    What reaches a host without links starts again at the seeds.  Since all
+    restarts are alike, the ranks are the summed shares of all walks from the
+    seeds, scaled.  Walks are followed until those left out weigh less than
+    ``tolerance`` of all, however far they lead.  Without any seed there are no
+    ranks.
     """
     run_dir(edges.sparkSession, "ranks")  # a local session gets its checkpoint folder here
     total = seeds.agg(F.sum("weight")).first()[0]
     if not total:
         return seeds.select("host", F.lit(0.0).alias("rank")).limit(0)
-    start = seeds.select("host", (F.col("weight") / F.lit(total)).alias("restart"))
     out = edges.groupBy(F.col("src").alias("host")).agg(F.sum("links").alias("all"))
-    share = edges.join(out, edges["src"] == out["host"]).select("src", "dst", (F.col("links") / F.col("all")).alias("share"))
-    share = share.checkpoint()
-    ranks = start.select("host", F.col("restart").alias("rank"))
-    for step in range(1, rounds + 1):
-        moved = ranks.join(share, F.col("host") == F.col("src")).select(
-            F.col("dst").alias("host"), (F.col("rank") * F.col("share") * DAMPING).alias("rank"))
-        back = start.select("host", (F.col("restart") * (1 - DAMPING)).alias("rank"))
-        ranks = moved.union(back).groupBy("host").agg(F.sum("rank").alias("rank"))
-        if step % CHECKPOINT_EVERY == 0:
-            ranks = ranks.checkpoint()
-    lost = 1 - (ranks.agg(F.sum("rank")).first()[0] or 0.0)
-    back = start.select("host", (F.col("restart") * F.lit(lost)).alias("rank"))
-    return ranks.union(back).groupBy("host").agg(F.sum("rank").alias("rank"))
+    moves = edges.join(out, edges["src"] == out["host"]).select("src", "dst", (F.col("links") / F.col("all") * DAMPING).alias("share"))
+    # A row without share keeps what a host has collected.
+    hosts = edges.select(F.explode(F.array("src", "dst")).alias("host")).union(seeds.select("host")).distinct()
+    moves = moves.union(hosts.select("host", "host", F.lit(None).cast("double"))).checkpoint()
+    start = F.col("weight") / F.lit(total)
+    ranks = seeds.select("host", start.alias("last"), start.alias("rank"))
+    while True:
+        for _ in range(CHECKPOINT_EVERY):
+            ranks = ranks.join(moves, F.col("host") == F.col("src")).groupBy(F.col("dst").alias("host")).agg(
+                F.sum(F.coalesce(F.col("last") * F.col("share"), F.lit(0.0))).alias("last"),
+                F.sum(F.when(F.col("share").isNull(), F.col("rank")).otherwise(F.col("last") * F.col("share"))).alias("rank"))
+        ranks = ranks.checkpoint()
+        last, found = ranks.agg(F.sum("last"), F.sum("rank")).first()
+        if last * DAMPING / (1 - DAMPING) <= tolerance * found:
+            return ranks.select("host", (F.col("rank") / F.lit(found)).alias("rank"))
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, ratio: float = DISTRUST_RATIO) -> DataFrame:

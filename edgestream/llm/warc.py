@@ -9,6 +9,7 @@ reads one block and then one record.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
@@ -22,6 +23,10 @@ from edgestream.llm.members import member, read_members, read_range, split_membe
 
 SMALL_PAYLOAD = 100
 RECORDS_PER_FILE = 4000
+#: A file holds fewer records where pages are so large that it could exceed this size: it is read as one value.
+FILE_BYTES = 512 << 20
+#: Pages with one payload are looked up in so many parts.
+PARTS = 16
 LINES_PER_BLOCK = 1000
 CAPTURED = "1970-01-01T00:00:00Z"
 
@@ -45,8 +50,10 @@ def revisits(pages: DataFrame) -> DataFrame:
     pages = pages.withColumn("payload_digest", F.sha2("html", 256))
     stored = (pages.where(F.octet_length("html") >= SMALL_PAYLOAD).groupBy("payload_digest")
               .agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    stored = stored.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    pages = pages.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(PARTS)).cast("int"))
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("first_id")), F.col("first_id"))
-    return pages.join(stored, "payload_digest", "left").select(
+    return pages.join(stored, ["payload_digest", "part"], "left").select(
         "page_id", "url", "html", "payload_digest", refers.alias("refers_to"))
 
 
@@ -77,7 +84,8 @@ def write_archive(pages: DataFrame, path: str) -> None:
                           for r in rows]
                 yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary())], ["member"])
 
-    write_members(revisits(pages).mapInArrow(run, "member binary"), path, RECORDS_PER_FILE)
+    largest = pages.agg(F.max(F.octet_length("html"))).first()[0] or 1
+    write_members(revisits(pages).mapInArrow(run, "member binary"), path, max(1, min(RECORDS_PER_FILE, FILE_BYTES // max(1, largest))))
 
 
 def parse(content: bytes) -> tuple[dict[str, str], bytes]:
@@ -151,6 +159,26 @@ def write_index(records: DataFrame, path: str) -> None:
      .write.parquet(f"{path}/directory"))
 
 
+def read_index(spark: SparkSession, path: str) -> DataFrame:
+    """All captures in the index below ``path``: ``key, file, offset, length``, from the blocks that its directory names."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for data, blocks in zip(batch.column("content"), batch.column("blocks")):
+                data = data.as_buffer()
+                for at in blocks.as_py():
+                    content = gzip.decompress(data[at["offset"]:at["offset"] + at["length"]].to_pybytes())
+                    lines = [x.split("\t") for x in content.decode().split("\n")]
+                    keys, _, files, offsets, lengths = zip(*lines)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(keys), pa.array(files), pa.array(map(int, offsets), pa.int64()), pa.array(map(int, lengths), pa.int64())],
+                        ["key", "file", "offset", "length"])
+
+    directory = spark.read.parquet(f"{path}/directory")
+    blocks = directory.groupBy("file").agg(F.collect_list(F.struct("offset", "length")).alias("blocks"))
+    files = read_members(spark, f"{path}/blocks").join(blocks, F.col("path") == F.col("file")).select("content", "blocks")
+    return files.mapInArrow(run, "key string, file string, offset long, length long")
+
+
 def look_up(spark: SparkSession, path: str, url: str) -> list[bytes]:
     """The records of a URL: only the directory rows around its key, their blocks and the records are read."""
     key = spark.range(1).select(url_key(F.lit(url))).first()[0]

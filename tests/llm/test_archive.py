@@ -25,6 +25,8 @@ def test_archive_round_trip_and_look_up(spark, monkeypatch):
     assert {(r.page_id, r.payload_bytes, r.payload_digest, r.refers_to) for r in rows} == expected
     assert all((r.record_type == "revisit") == (r.refers_to is not None) for r in rows)
     warc.write_index(records, f"{path}/index")
+    places = records.select("file", "offset", "length").collect()
+    assert sorted(warc.read_index(spark, f"{path}/index").drop("key").collect()) == sorted(places)
     found = warc.look_up(spark, f"{path}/index", "http://h0.example.org/p0")
     assert len(found) == 3 and warc.parse(found[0])[1].decode() == f"{long}0"
     assert warc.look_up(spark, f"{path}/index", "http://nowhere.org/") == []

@@ -84,3 +84,11 @@ def test_classifier_takes_odd_and_missing_rows(spark, odd_docs, no_docs):
     assert quality_model.keep_good(odd_docs, model, 0.0).columns == odd_docs.columns
     assert quality_model.keep_good(odd_docs, model, 0.0).count() == odd_docs.count()
     assert quality_model.score(no_docs, model).count() == 0
+
+
+def test_a_long_text_has_the_same_passages_in_parts(monkeypatch):
+    text = pa.array(["some words that go on " * 3000])
+    whole, counts = quality_model.passages(text)
+    monkeypatch.setattr(quality_model, "PART_BYTES", 8 * quality_model.PASSAGE_BYTES)
+    parts, same = quality_model.passages(text)
+    assert counts.tolist() == same.tolist() == [len(parts)] and np.abs(parts - whole).max() < 0.05

@@ -1,4 +1,7 @@
-from edgestream.llm.url_filter import RULES, judge_urls, page_rank
+import numpy as np
+import pytest
+
+from edgestream.llm.url_filter import RULES, host_edges, judge_urls, page_rank
 
 SCHEMA = "page_id long, url string, html string"
 
@@ -25,16 +28,28 @@ def test_linking_to_blocked_hosts_brings_distrust(spark):
     assert len(rows) == len(pages)
 
 
-def test_ranks_equal_plain_iteration(spark):
-    edges = {("a", "b"): 2, ("a", "c"): 1, ("b", "c"): 1, ("c", "a"): 1, ("b", "d"): 3}
-    out = {n: sum(w for (s, _), w in edges.items() if s == n) for n in "abcd"}
-    rank = {"a": 1.0}
-    for _ in range(12):
-        new = {"a": 0.15}
-        for (s, d), w in edges.items():
-            new[d] = new.get(d, 0) + 0.85 * rank.get(s, 0) * w / out[s]
-        rank = new
-    rank["a"] += 1 - sum(rank.values())
-    found = page_rank(spark.createDataFrame([(s, d, w) for (s, d), w in edges.items()], "src string, dst string, links long"),
-                      spark.createDataFrame([("a", 5)], "host string, weight long")).collect()
-    assert {r.host: round(r["rank"], 9) for r in found} == {k: round(v, 9) for k, v in rank.items()}
+GRAPHS = [
+    {("a", "b"): 2, ("a", "c"): 1, ("b", "c"): 1, ("c", "a"): 1, ("b", "d"): 3},
+    {("a", "dead end"): 1},
+    {(f"{i:02}", f"{i + 1:02}"): 1 for i in range(30)} | {("a", "00"): 1},
+]
+
+
+@pytest.mark.parametrize("edges", GRAPHS)
+def test_ranks_are_near_the_direct_solution(spark, edges):
+    hosts = sorted({h for e in edges for h in e})
+    moves, restart = np.zeros((len(hosts), len(hosts))), np.array([h == "a" for h in hosts], float)
+    for (s, d), w in edges.items():
+        moves[hosts.index(d), hosts.index(s)] += w
+    total = moves.sum(axis=0)
+    moves = np.where(total > 0, moves / np.where(total > 0, total, 1), restart[:, None])
+    want = np.linalg.solve(np.eye(len(hosts)) - 0.85 * moves, 0.15 * restart)
+    found = dict(page_rank(spark.createDataFrame([(s, d, w) for (s, d), w in edges.items()], "src string, dst string, links long"),
+                           spark.createDataFrame([("a", 5)], "host string, weight long")).collect())
+    assert sum(found.values()) == pytest.approx(1)
+    assert sum(abs(found.get(h, 0) - x) for h, x in zip(hosts, want)) < 0.02
+
+
+def test_names_under_a_shared_domain_are_strangers(spark):
+    hosts = spark.createDataFrame([("a.co.uk", ""), ("b.a.co.uk", ""), ("x.github.io", "")], "host string, html string")
+    assert {r.src for r in host_edges(hosts).collect()} == {"a.co.uk", "b.a.co.uk"}
