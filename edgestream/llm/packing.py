@@ -2,10 +2,13 @@
 
 Every way to fill a sequence is a column of a linear program over the histogram
 of piece lengths.  Multiplicative weights price the lengths, a knapsack table
-finds the best fillings at these prices, and whole numbers of them are taken
-while pieces last.  What rounding leaves over goes to the tightest gap that
-fits.  All of this works on the histogram, whose size is bounded by the
-capacity; Spark counts the pieces and gives each one its place.
+finds the best fillings at these prices, and what all rounds use of each filling
+is the fractional solution.  It is rounded to whole sequences; what rounding
+leaves over is packed the same way again, and the last pieces go to the tightest
+gap that fits.  The prices also prove how few sequences are possible, and the
+work ends once that number is met.  All of this works on the histogram, whose
+size is bounded by the capacity; Spark counts the pieces and gives each one its
+place.
 """
 
 from __future__ import annotations
@@ -25,15 +28,16 @@ from edgestream.llm.storage import stored
 from edgestream.llm.tokens import shared_encoder
 
 CAPACITY = 4096
-ROUNDS = 8
-#: Prices start a little steeper than the lengths, so that long pieces are placed before short ones run out.
-LONG_FIRST = 0.2
+#: Rounds of pricing: a few do where short pieces fill every gap; otherwise the program is solved anew with many.
+ROUNDS = (4, 48)
+#: How much a length gains weight while it is served less than others, and how far from the best a filling may be.
+RATE, SLACK = 8.0, 0.003
 END_ID = 1
 ROWS_PER_BUCKET = 200_000
 
 
 def knapsack(prices: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The best value of each capacity at ``prices`` per length, and the length to take first (0: none)."""
+    """The best value of each capacity at ``prices`` per length, and the length to take first (0: none), the longest of equals."""
     lengths = np.flatnonzero(prices > 0)
     worth = prices[lengths]
     best, first = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
@@ -41,43 +45,82 @@ def knapsack(prices: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]
         fits = np.searchsorted(lengths, room, side="right")
         if fits:
             value = worth[:fits] + best[room - lengths[:fits]]
-            top = int(value.argmax())
+            top = fits - 1 - int(value[::-1].argmax())
             best[room], first[room] = value[top], lengths[top]
     return best, first
 
 
-def fillings(histogram: np.ndarray, rounds: int = ROUNDS) -> list[tuple[list[int], int]]:
-    """Fillings (lengths in one sequence) and how often each is used, for ``histogram[length]`` pieces."""
+def solve_program(histogram: np.ndarray, rounds: int) -> tuple[dict[tuple[int, ...], float], float]:
+    """How much of each filling a fractional packing uses, and the least number of sequences of any packing.
+
+    After each round all lengths should be served to the same share.  Those
+    behind gain weight, and fillings near the best price are used until one of
+    their lengths is a round ahead.
+    """
     capacity = len(histogram) - 1
-    left = histogram.astype(np.int64).copy()
-    total = np.maximum(left, 1)
-    out: list[tuple[list[int], int]] = []
-    if left[capacity]:
-        out.append(([capacity], int(left[capacity])))
-        left[capacity] = 0
-    weights = (np.arange(capacity + 1) / capacity) ** LONG_FIRST
-    for step in range(rounds, 0, -1):
-        prices = np.where(left > 0, weights * np.arange(capacity + 1), 0.0)
-        if not prices.any():
-            break
+    lengths = np.flatnonzero(histogram)
+    place = np.zeros(capacity + 1, np.int64)
+    place[lengths] = np.arange(len(lengths))
+    need, served = histogram[lengths].astype(float), np.zeros(len(lengths))
+    used: dict[tuple[int, ...], float] = defaultdict(float)
+    bound = 0.0
+    for step in range(rounds):
+        prices = np.zeros(capacity + 1)
+        prices[lengths] = lengths * np.exp(RATE * (step / rounds - served / need))
         best, first = knapsack(prices, capacity)
-        for length in np.flatnonzero(left)[::-1].tolist():
-            if not left[length] or prices[length] + best[capacity - length] < 0.995 * best[capacity]:
+        # No filling is worth more than the best, so all pieces together need at least so many.
+        bound = max(bound, float((need * prices[lengths]).sum() / best[capacity]))
+        goal, limit = (step + 1) / rounds * need, min(1.0, (step + 2) / rounds) * need
+        for length in lengths[::-1].tolist():
+            missing = goal[place[length]] - served[place[length]]
+            if missing <= 0 or prices[length] + best[capacity - length] < (1 - SLACK) * best[capacity]:
                 continue
             filling, room = [length], capacity - length
             while first[room]:
                 filling.append(int(first[room]))
                 room -= first[room]
-            need = np.bincount(filling, minlength=1)
-            used = np.flatnonzero(need)
-            times = int((left[used] // need[used]).min())
-            if times:
-                times = -(-times // step)
-                left[used] -= times * need[used]
-                out.append((filling, times))
-        # Lengths of which much is left gain weight against those already served.
-        weights *= np.exp(0.02 * (left / total - left.sum() / total.sum()))
-    return _into_gaps(out, left, capacity)
+            rows, times = np.unique(place[filling], return_counts=True)
+            amount = min(missing / filling.count(length), float(((limit[rows] - served[rows]) / times).min()))
+            if amount > 0:
+                served[rows] += amount * times
+                used[tuple(sorted(filling, reverse=True))] += amount
+    return used, bound
+
+
+def fillings(histogram: np.ndarray) -> list[tuple[list[int], int]]:
+    """Fillings (lengths in one sequence) and how often each is used, for ``histogram[length]`` pieces."""
+    best: list[tuple[list[int], int]] = []
+    bound = 0.0
+    if not histogram.any():
+        return best
+    for rounds in ROUNDS:
+        left, found = histogram.astype(np.int64).copy(), []
+        for again in range(2):
+            if left.any():
+                used, least = solve_program(left, rounds)
+                found += _rounded(used, left)
+                bound = bound if again else max(bound, least)
+        found = _into_gaps(found, left, len(histogram) - 1)
+        if not best or sum(n for _, n in found) < sum(n for _, n in best):
+            best = found
+        if sum(n for _, n in best) <= np.ceil(bound - 1e-6):
+            break
+    return best
+
+
+def _rounded(used: dict[tuple[int, ...], float], left: np.ndarray) -> list[tuple[list[int], int]]:
+    """Whole numbers of fillings, each fraction carried on to the next one; takes their pieces from ``left``."""
+    out, carry = [], 0.0
+    for filling, amount in sorted(used.items(), reverse=True):
+        carry += amount
+        need = np.bincount(filling)
+        rows = np.flatnonzero(need)
+        times = min(int(carry), int((left[rows] // need[rows]).min()))
+        if times:
+            left[rows] -= times * need[rows]
+            out.append((list(filling), times))
+        carry = min(carry - times, 1.0)
+    return out
 
 
 def _into_gaps(filled: list[tuple[list[int], int]], left: np.ndarray,

@@ -65,6 +65,15 @@ def test_fillings_hold_every_piece_in_few_sequences():
         assert used <= 1.01 * best_fit(histogram, capacity) + 1
 
 
+def test_lengths_that_leave_gaps_when_taken_greedily():
+    histogram = np.zeros(4097, np.int64)
+    histogram[[1100, 1300, 1500, 1700]] = 7500
+    used, bound = packing.solve_program(histogram, 48)
+    # Pairs of long and triples of short pieces, worked out by hand, take 11253 sequences.
+    assert bound <= 11253 and sum(used.values()) < 1.01 * 11253
+    assert sum(n for _, n in packing.fillings(histogram)) < 1.005 * 11253
+
+
 def test_packed_sequences_have_no_gaps_and_keep_ids(spark, odd_docs, no_docs, monkeypatch):
     monkeypatch.setattr(packing, "ROWS_PER_BUCKET", 3)
     plain = Tokenizer.from_str(vocabulary())
