@@ -3,9 +3,8 @@
 Every way to fill a sequence is a column of a linear program over the histogram
 of piece lengths.  Multiplicative weights price the lengths, a knapsack table
 finds the best fillings at these prices, and what all rounds use of each filling
-is the fractional solution.  It is rounded to whole sequences; what rounding
-leaves over is packed the same way again, and the last pieces go to the tightest
-gap that fits.  The prices also prove how few sequences are possible, and the
+is the fractional solution.  It is rounded to whole sequences, and what that
+leaves over goes to the tightest gap that fits.  The prices also prove how few sequences are possible, and the
 work ends once that number is met.  All of this works on the histogram, whose
 size is bounded by the capacity; Spark counts the pieces and gives each one its
 place.
@@ -91,35 +90,38 @@ def fillings(histogram: np.ndarray) -> list[tuple[list[int], int]]:
     """Fillings (lengths in one sequence) and how often each is used, for ``histogram[length]`` pieces."""
     best: list[tuple[list[int], int]] = []
     bound = 0.0
-    if not histogram.any():
-        return best
-    for rounds in ROUNDS:
-        left, found = histogram.astype(np.int64).copy(), []
-        for again in range(2):
-            if left.any():
-                used, least = solve_program(left, rounds)
-                found += _rounded(used, left)
-                bound = bound if again else max(bound, least)
-        found = _into_gaps(found, left, len(histogram) - 1)
-        if not best or sum(n for _, n in found) < sum(n for _, n in best):
-            best = found
-        if sum(n for _, n in best) <= np.ceil(bound - 1e-6):
-            break
+    for rounds in ROUNDS if histogram.any() else ():
+        used, least = solve_program(histogram, rounds)
+        bound = max(bound, least)
+        for carry in (False, True):
+            left = histogram.astype(np.int64)
+            found = _rounded(used, left, carry)
+            if carry and left.any():
+                found += _rounded(solve_program(left, rounds)[0], left, carry)
+            found = _into_gaps(found, left, len(histogram) - 1)
+            if not best or sum(n for _, n in found) < sum(n for _, n in best):
+                best = found
+            if sum(n for _, n in best) <= np.ceil(bound - 1e-6):
+                return best
     return best
 
 
-def _rounded(used: dict[tuple[int, ...], float], left: np.ndarray) -> list[tuple[list[int], int]]:
-    """Whole numbers of fillings, each fraction carried on to the next one; takes their pieces from ``left``."""
-    out, carry = [], 0.0
+def _rounded(used: dict[tuple[int, ...], float], left: np.ndarray, carry: bool) -> list[tuple[list[int], int]]:
+    """Whole numbers of fillings, which take their pieces from ``left``.
+
+    Fractions are dropped, or with ``carry`` go on to the next filling, which suits
+    many fillings that are each used little.
+    """
+    out, rest = [], 0.0
     for filling, amount in sorted(used.items(), reverse=True):
-        carry += amount
+        rest += amount
         need = np.bincount(filling)
         rows = np.flatnonzero(need)
-        times = min(int(carry), int((left[rows] // need[rows]).min()))
+        times = min(int(rest), int((left[rows] // need[rows]).min()))
         if times:
             left[rows] -= times * need[rows]
             out.append((list(filling), times))
-        carry = min(carry - times, 1.0)
+        rest = min(rest - times, 1.0) if carry else 0.0
     return out
 
 

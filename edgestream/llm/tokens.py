@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 VOCABULARY = "word_bpe_49k.json"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 MARKS = tuple(".,;:!?")
 #: Byte-level vocabularies write a byte as its Latin-1 character where that prints, else as the next one from 256 on.
 PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
