@@ -96,11 +96,9 @@ def reply_thread_roots_job(spark: SparkSession, root: str) -> DataFrame:
 def stream_late_edges_job(spark: SparkSession, root: str) -> DataFrame:
     """Edge-window pairs (30 s windows, 10 s slide, no delay) an hourly replay drops as late."""
     from edgestream.streaming.analysis import late_edge_windows
-    log = read_social_log(spark, root)
-    return late_edge_windows(log, so.social_edges(log), 30_000, 10_000, 0)
+    return late_edge_windows(read_social_log(spark, root), 30_000, 10_000, 0)
 
 
 def stream_watermark_job(spark: SparkSession, root: str) -> DataFrame:
     from edgestream.streaming.analysis import watermark_progress
-    log = read_social_log(spark, root)
-    return watermark_progress(log, so.social_edges(log))
+    return watermark_progress(read_social_log(spark, root))

@@ -205,10 +205,15 @@ def _kept_at_close(windowed: DataFrame, spark: SparkSession, root: str) -> DataF
     return closing.where(v_ok & e_ok)
 
 
-def detail_window_snapshots(spark: SparkSession, root: str) -> DataFrame:
+def detail_window_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Edges of detail mode in every window that keeps them at its close."""
     s = _social_stamped(spark, root, ["size_ms", "slide_ms", "with_grouping"], once=True)
     w = with_dynamic_windows(s.where(~F.col("with_grouping")), "size_ms", "slide_ms")
-    kept = _kept_at_close(w.drop("seq"), spark, root)
+    return _kept_at_close(w.drop("seq"), spark, root)
+
+
+def detail_window_documents(kept: DataFrame) -> DataFrame:
+    """One document per window and batch of 50 edges, from the rows of ``detail_window_edges``."""
     key = WINDOW + ["version"]
     latest = snp.snapshot_edges(kept, key).checkpoint()
     b = snp.batched(latest, key, DETAIL_BATCH)
@@ -223,22 +228,37 @@ def detail_window_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return docs.select(*WINDOW, "batch", "version", "n_edges", "n_vertices", "document")
 
 
+def detail_window_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return detail_window_documents(detail_window_edges(spark, root))
+
+
 def detail_window_snapshots_job(spark: SparkSession, root: str) -> DataFrame:
     return publish_table(spark, detail_window_snapshots(spark, root), "detail_window_snapshots")
 
 
-def summary_window_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    s = _social_stamped(spark, root, ["size_ms", "slide_ms", "with_grouping"], once=True)
+def summary_window_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Relation counts of summary mode in every window that keeps them at its close."""
+    columns = ["record_id", "ts", "src_label", "edge_label", "dst_label"]
+    s = stamp(so.valid_records(read_social_log(spark, root), columns), settings(spark, root), F.col("ts"),
+              ["size_ms", "slide_ms", "with_grouping"])
     w = with_dynamic_windows(s.where(F.col("with_grouping")).select("ts", "size_ms", "slide_ms", "src_label",
                                                                     "edge_label", "dst_label"),
                              "size_ms", "slide_ms")
     counts = w.groupBy(*WINDOW, "src_label", "edge_label", "dst_label").agg(F.count(F.lit(1)).alias("edge_count"))
-    kept = _kept_at_close(counts, spark, root)
+    return _kept_at_close(counts, spark, root)
+
+
+def summary_window_documents(kept: DataFrame) -> DataFrame:
+    """One document per window and batch of weight 100, from the rows of ``summary_window_counts``."""
     merged = su.merge_relations(kept, extra_keys=["version"])
     split = su.split_self_loops(merged)
     docs = summary_documents(split, WINDOW + ["version"], weight_threshold=SUMMARY_WEIGHT)
     return docs.select(*WINDOW, "batch", "version", "n_edges", "total_count", "document")
 
 
+def summary_window_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return summary_window_documents(summary_window_counts(spark, root))
+
+
 def summary_window_snapshots_job(spark: SparkSession, root: str) -> DataFrame:
     return publish_table(spark, summary_window_snapshots(spark, root), "summary_window_snapshots")

@@ -10,7 +10,7 @@ from edgestream.operators import snapshot as sn
 from edgestream.operators import social as so
 from edgestream.operators import summary as su
 from edgestream.operators.asof import stamp
-from edgestream.operators.windows import with_fixed_windows
+from edgestream.operators.windows import with_dynamic_windows, with_fixed_windows
 from edgestream.plans.control import last_ms, settings
 from edgestream.plans.social import REPORT_SIZE_MS, REPORT_SLIDE_MS, edges
 from edgestream.sources.logs import read_social_log
@@ -18,6 +18,7 @@ from edgestream.sources.logs import read_social_log
 WINDOW = ["window_start", "window_end"]
 EDGE_KEEP = ["record_id", "ts", "edge_label", "remark", "src_id", "src_label", "dst_id", "dst_label"]
 VERTEX_ATTRS = ["vertex_type", "name", "city", "age", "gender", "agent", "des"]
+OCCURRENCE = ["ts", "edge_id", "role", "record_id"]
 DETAIL_BATCH = 100
 
 
@@ -45,28 +46,39 @@ def snapshot_edges(windowed: DataFrame, keys: list[str]) -> DataFrame:
 
 def snapshot_vertices(windowed_vertices: DataFrame, keys: list[str]) -> DataFrame:
     """One vertex per key, label and id, attributes from its latest occurrence."""
-    rank = F.when(F.col("role") == "target", 1).otherwise(0)
-    v = windowed_vertices.withColumn("_role_rank", rank)
-    return sn.latest_per_key(v, keys + ["vertex_label", "vertex_id"],
-                             ["ts", "edge_id", "_role_rank", "record_id"], VERTEX_ATTRS)
+    # 'target' comes after 'source', as it should where both are the same vertex.
+    return sn.latest_per_key(windowed_vertices, keys + ["vertex_label", "vertex_id"], OCCURRENCE, VERTEX_ATTRS)
 
 
-def report_windowed_edges(spark: SparkSession, root: str) -> DataFrame:
-    return with_fixed_windows(edges(spark, root), REPORT_SIZE_MS, REPORT_SLIDE_MS)
+def in_report_windows(edges: DataFrame) -> DataFrame:
+    """Edges in all their report windows, each edge id in one task.
+
+    A grouping by window and edge id then needs no shuffle of the copies: windows
+    that come from a generator, unlike Spark's own, leave rows where they are.
+    """
+    sized = edges.repartition("edge_id").withColumns({"_size": F.lit(REPORT_SIZE_MS), "_slide": F.lit(REPORT_SLIDE_MS)})
+    return with_dynamic_windows(sized, "_size", "_slide").drop("_size", "_slide")
 
 
-def report_windowed_vertices(spark: SparkSession, root: str) -> DataFrame:
-    v = so.social_vertices(read_social_log(spark, root), with_edge=True)
-    return with_fixed_windows(v, REPORT_SIZE_MS, REPORT_SLIDE_MS)
+def report_vertices(occurrences: DataFrame) -> DataFrame:
+    """Each report window's vertices with their latest attributes.
+
+    The latest occurrence is first found per slide, in which all rows share
+    their windows, so that only one row per vertex and slide is copied.
+    """
+    pane = F.floor(F.unix_millis("ts") / REPORT_SLIDE_MS)
+    latest = sn.latest_per_key(occurrences.withColumn("_pane", pane), ["_pane", "vertex_label", "vertex_id"], OCCURRENCE,
+                               VERTEX_ATTRS + OCCURRENCE)
+    return snapshot_vertices(with_fixed_windows(latest, REPORT_SIZE_MS, REPORT_SLIDE_MS), WINDOW)
 
 
 def snapshot_edges_job(spark: SparkSession, root: str) -> DataFrame:
-    s = snapshot_edges(report_windowed_edges(spark, root), WINDOW)
+    s = snapshot_edges(in_report_windows(edges(spark, root)), WINDOW)
     return s.select(*WINDOW, "edge_id", *EDGE_KEEP)
 
 
 def snapshot_vertices_job(spark: SparkSession, root: str) -> DataFrame:
-    s = snapshot_vertices(report_windowed_vertices(spark, root), WINDOW)
+    s = report_vertices(so.social_vertices(read_social_log(spark, root), with_edge=True))
     return s.select(*WINDOW, "vertex_label", "vertex_id", *VERTEX_ATTRS)
 
 
@@ -128,9 +140,9 @@ def decoded_once(spark: SparkSession, root: str) -> DataFrame:
     return so.edges_with_properties(read_social_log(spark, root)).checkpoint()
 
 
-def endpoint_occurrences(windowed: DataFrame, keys: list[str]) -> DataFrame:
-    """Both endpoints of every windowed edge occurrence with their typed properties."""
-    return windowed.select(*keys, F.inline(F.array(
+def endpoint_occurrences(edges: DataFrame) -> DataFrame:
+    """Both endpoints of every edge occurrence with their typed properties."""
+    return edges.select(F.inline(F.array(
         F.struct("record_id", "edge_id", "ts", F.lit("source").alias("role"), F.col("src_id").alias("vertex_id"),
                  F.col("src_label").alias("vertex_label"), F.col("src_type").alias("vertex_type"),
                  F.col("src_props").alias("p")),
@@ -140,9 +152,9 @@ def endpoint_occurrences(windowed: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def snapshot_json_job(spark: SparkSession, root: str) -> DataFrame:
-    windowed = with_fixed_windows(decoded_once(spark, root), REPORT_SIZE_MS, REPORT_SLIDE_MS)
-    snap = snapshot_edges(windowed, WINDOW).checkpoint()
+    decoded = decoded_once(spark, root)
+    snap = snapshot_edges(in_report_windows(decoded.select("edge_id", *EDGE_KEEP)), WINDOW).checkpoint()
     b = stamp(batched(snap, WINDOW, DETAIL_BATCH), settings(spark, root), last_ms(), ["version"])
-    verts = snapshot_vertices(endpoint_occurrences(windowed, WINDOW), WINDOW)
+    verts = report_vertices(endpoint_occurrences(decoded))
     docs = detail_documents(b, verts, WINDOW + ["version"], WINDOW, "version")
     return docs.select(*WINDOW, "batch", "document")
