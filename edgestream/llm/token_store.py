@@ -26,7 +26,7 @@ from edgestream.llm.tokens import shared_encoder
 END_ID = 2
 LEVEL = 3
 BLOCK_BYTES = 1 << 20
-#: Compressed bytes that one task puts in order.
+#: Compressed bytes that one task puts in order at most; with little data, the session's shuffle partitions share it.
 RANGE_BYTES = 64 << 20
 #: The dictionary's size, and how many documents, with how many ids each, it is trained on at most.
 DICTIONARY_BYTES = 64 << 10
@@ -103,7 +103,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str) -> None:
                         ("doc_ids", pa.list_(frames.limit(0).toArrow().schema.field("doc_id").type)),
                         ("sizes", pa.list_(whole)), ("ends", pa.list_(whole)), ("payload", pa.binary())])
     size = frames.agg(F.sum(F.length("frame"))).first()[0] or 0
-    ranges = max(spark.sparkContext.defaultParallelism, -(-size // RANGE_BYTES))
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // RANGE_BYTES))
     blocks = frames.repartitionByRange(ranges, "doc_id").sortWithinPartitions("doc_id", "n_tokens", "frame").mapInArrow(
         block, f"part int, block int, dictionary_sha256 string, n_tokens long, doc_ids array<{kind}>, sizes array<long>, "
                "ends array<long>, payload binary")

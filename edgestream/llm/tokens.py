@@ -15,8 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 VOCABULARY = "word_bpe_49k.json"
-#: An encoder remembers so many words at most; then it drops those that it met in one batch only.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 500_000
 MARKS = tuple(".,;:!?")
 #: Byte-level vocabularies write a byte as its Latin-1 character where that prints, else as the next one from 256 on.
 PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -37,21 +36,14 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.forget()
 
-    def forget(self, below: int | None = None) -> None:
-        """Drops the words that fewer than ``below`` batches had, or all."""
-        kept = [] if below is None else [(w, self.ids[self.firsts[i]:self.firsts[i + 1]]) for w, i in self.places.items()
-                                         if self.met[i] >= below]
+    def forget(self) -> None:
         self.places: dict[str, int] = {}
-        self.ids, self.firsts, self.met = array("I"), array("q", [0]), np.zeros(0, np.int32)
-        for word, ids in kept:
-            self._keep(word, ids)
+        self.ids, self.firsts = array("I"), array("q", [0])
 
     def _places(self, words: list[str]) -> np.ndarray:
         """Where each word's ids stand; new words are encoded first."""
         if len(self.places) > CACHED_WORDS:
-            self.forget(below=2)
-            if len(self.places) > CACHED_WORDS // 2:
-                self.forget()
+            self.forget()
         rest = []
         for word in words:
             if word in self.places:
@@ -65,10 +57,7 @@ class Encoder:
                 rest.append(word)
         for word, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             self._keep(word, found.ids)
-        found = np.fromiter(map(self.places.__getitem__, words), np.int32, len(words))
-        self.met = np.append(self.met, np.zeros(len(self.places) - len(self.met), np.int32))
-        self.met[found] += 1
-        return found
+        return np.fromiter(map(self.places.__getitem__, words), np.int32, len(words))
 
     def _stem(self, word: str) -> list[int]:
         if (at := self.places.get(word)) is not None:
