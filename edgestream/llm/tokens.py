@@ -16,7 +16,9 @@ import pyarrow.compute as pc
 
 VOCABULARY = "word_bpe_49k.json"
 CACHED_WORDS = 500_000
-MARKS = tuple(".,;:!?")
+#: The splitting rules part a letter from a mark behind it, so that "word," needs no entry of its own beside "word".
+#: The dotted capital I is left out: lower-cased, it ends in a mark.
+LETTER_THEN_MARK = "([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f])([.,;:!?#$%&*])"
 #: Byte-level vocabularies write a byte as its Latin-1 character where that prints, else as the next one from 256 on.
 PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTED)}
@@ -44,28 +46,22 @@ class Encoder:
         """Where each word's ids stand; new words are encoded first."""
         if len(self.places) > CACHED_WORDS:
             self.forget()
-        rest = []
-        for word in words:
-            if word in self.places:
-                continue
-            # Letters, then one mark: the splitting rules part them, and case is dropped.
-            stem, mark = (word[:-1], word[-1]) if word[-1:] in MARKS else (word, "")
-            stem = stem.lower()
-            if stem.isalpha() and max(stem) < "\u0250":
-                self._keep(word, self._stem(stem) + (self._stem(mark) if mark else []))
+        rest, split = [], self.tokenizer.model.tokenize
+        for word in [w for w in words if w not in self.places]:
+            if word.isascii():
+                plain = word.lower() if word.isalpha() else ""
+            else:
+                plain = word.lower()
+                latin = plain.isalpha() and max(plain) < "\u0250"
+                plain = plain.encode().decode("latin-1").translate(BYTE_CHARACTERS) if latin else ""
+            if plain:
+                self._keep(word, [t.id for t in split(plain)])
             else:
                 rest.append(word)
         for word, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             self._keep(word, found.ids)
         return np.fromiter(map(self.places.__getitem__, words), np.int32, len(words))
 
-    def _stem(self, word: str) -> list[int]:
-        if (at := self.places.get(word)) is not None:
-            return self.ids[self.firsts[at]:self.firsts[at + 1]].tolist()
-        if not word.isascii():
-            word = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
-        return [t.id for t in self.tokenizer.model.tokenize(word)]
-
     def _keep(self, word: str, ids: list[int]) -> None:
         self.places[word] = len(self.places)
         self.ids.extend(ids)
@@ -74,7 +70,9 @@ class Encoder:
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each text closed by ``end``, and their counts; null counts as empty."""
         lines = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
-        split = pc.split_pattern(lines, " ")
+        # Case is dropped, but only the lower-case names of special tokens are special.
+        lines = pc.if_else(pc.match_substring(lines, "<|"), lines, pc.ascii_lower(lines))
+        split = pc.split_pattern(pc.replace_substring_regex(lines, LETTER_THEN_MARK, r"\1 \2"), " ")
         words = split.flatten().dictionary_encode()
         places = self._places(words.dictionary.to_pylist())
         firsts = np.array(self.firsts, np.int32)

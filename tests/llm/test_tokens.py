@@ -16,7 +16,8 @@ def ids(tokenizer, text, end):
 
 def test_word_ids_equal_whole_text_ids(spark, tiny):
     texts = ["", None, "a\x1cb  c\td\r\n\n x's 't <|endoftext|> a<|startoftext|>b", " \u0301x e\u0301 é  z q Σας İ", "  lead",
-             "trail \n", "Don't, stop! ?.", *[r.text for r in table(spark, tiny, "documents").select("text").collect()]]
+             "trail \n", "Don't, stop! ?.", "İ; É, é!? <|ENDOFTEXT|> WORD,, 'S a'S; ß* Å# x$%&",
+             *[r.text for r in table(spark, tiny, "documents").select("text").collect()]]
     found, sizes = Encoder(vocabulary()).encode(pa.array(texts), 1)
     plain = Tokenizer.from_str(vocabulary())
     for text, part in zip(texts, np.split(found, np.cumsum(sizes)[:-1])):
