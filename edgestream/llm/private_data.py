@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 CONTEXT_CHARACTERS = 40
 THRESHOLD = 0.5
+#: Matches are placed in blocks, as adding to an array copies it.
+BLOCK = 128
 
 
 def digits(text: Column) -> Column:
@@ -91,11 +93,19 @@ KINDS = (
 BASE = ("email", "ip", "card", "phone")
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed a single time, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def spans(text: Column, kind: Kind, rank: int) -> Column:
     """An array of ``start, rank, end, kind, score`` for every confirmed match, in code points."""
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), 0)
     between = F.split(text, kind.pattern)
-    empty = F.lit(0), F.array().cast("array<struct<start:int,end:int,found:string,before:string>>")
+    row_type = "struct<start:int,end:int,found:string,before:string>"
+
+    def none_yet(at: Column, rows: str) -> Column:
+        return F.struct(at.alias("at"), F.array().cast(rows).alias("rows"))
 
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["between"])
@@ -104,9 +114,15 @@ def spans(text: Column, kind: Kind, rank: int) -> Column:
                        F.right(pair["between"], F.lit(CONTEXT_CHARACTERS)).alias("before"))
         return F.struct(end.alias("at"), F.concat(state["rows"], F.array(row)).alias("rows"))
 
+    def add_block(state: Column, block: Column) -> Column:
+        placed = F.aggregate(block, none_yet(state["at"], f"array<{row_type}>"), add)
+        return once(placed, lambda p: F.struct(p["at"].alias("at"), F.concat(state["rows"], F.array(p["rows"])).alias("rows")))
+
     pairs = F.zip_with(F.slice(between, 1, F.size(matches)), matches,
                        lambda b, m: F.struct(b.alias("between"), m.alias("match")))
-    placed = F.aggregate(pairs, F.struct(empty[0].alias("at"), empty[1].alias("rows")), add)["rows"]
+    blocks = once(pairs, lambda p: F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(p) / BLOCK).cast("int")), lambda b: F.slice(p, b * BLOCK + 1, F.lit(BLOCK))))
+    placed = F.flatten(F.aggregate(blocks, none_yet(F.lit(0), f"array<array<{row_type}>>"), add_block)["rows"])
     score = lambda r: F.lit(kind.score) + (
         F.when(r["before"].rlike(kind.context), kind.bonus).otherwise(0.0) if kind.context else 0.0)
     good = F.filter(placed, lambda r: kind.check(r["found"]) & (score(r) >= THRESHOLD))

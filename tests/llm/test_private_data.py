@@ -62,6 +62,12 @@ def test_ibans_end_where_their_country_says(spark):
         assert [x for x in text.split(",") if x.startswith("iban")] == expected
 
 
+def test_many_matches_stand_where_a_plain_search_finds_them(spark):
+    # Made-up addresses, in numbers around whole blocks of matches and far above.
+    texts = [" é ".join(f"u{i}@a.example" for i in range(n)) for n in (127, 128, 129, 256, 30_000)]
+    assert spans(spark, texts, only_base=True) == [plain(t) for t in texts]
+
+
 def test_long_runs_take_linear_time(spark, odd_docs, no_docs):
     assert spans(spark, ["a" * 300_000, "1" * 300_000, "1 " * 100_000, "a@" * 100_000])[0] == ""
     assert private_data.find_private_data(odd_docs).count() == odd_docs.count()
