@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgestream.operators import interactions as ia
 from edgestream.operators import social as so
 from edgestream.operators import trips as tr
+from edgestream.operators.bikes import relocations
 from edgestream.operators.changes import snapshot_changes
 from edgestream.operators.custom import filter_results
+from edgestream.operators.demand import demand_forecast
+from edgestream.operators.follows import follow_suggestions
+from edgestream.operators.reach import post_reach
 from edgestream.operators.stations import station_balance
 from edgestream.operators.subgraph import passes_raw_filters
 from edgestream.operators.throughput import throughput_report
@@ -20,6 +26,9 @@ from edgestream.plans.social import REPORT_SIZE_MS, REPORT_SLIDE_MS, edges, summ
 from edgestream.sinks import current_table, publish_table
 from edgestream.sources.logs import read_social_log, read_trip_log
 
+#: The day whose departures are forecast unless a caller names another.
+FORECAST_DAY = datetime.date(2026, 3, 8)
+
 
 def user_interactions_job(spark: SparkSession, root: str) -> DataFrame:
     """Follows, mentions, replies and shares between users, counted per pair and relation."""
@@ -32,6 +41,16 @@ def user_influence_job(spark: SparkSession, root: str) -> DataFrame:
     return ia.influence(pairs.groupBy("from_user", "to_user").agg(F.sum("interactions").alias("weight")).checkpoint())
 
 
+def follow_suggestions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Up to ten accounts that each user may want to follow, since those they follow do."""
+    return follow_suggestions(edges(spark, root, ["edge_label", "src_id", "dst_id"]))
+
+
+def post_reach_job(spark: SparkSession, root: str) -> DataFrame:
+    """How far each post travels by replies and mentions, and how many people take part."""
+    return post_reach(edges(spark, root, ia.INPUT).checkpoint())
+
+
 def trending_tags_job(spark: SparkSession, root: str) -> DataFrame:
     """The ten most used tags of each window, for a board of current topics."""
     uses = so.valid_records(read_social_log(spark, root), [
@@ -53,6 +72,17 @@ def station_balance_job(spark: SparkSession, root: str) -> DataFrame:
     return station_balance(tr.valid_trips(read_trip_log(spark, root), tr.TRIP_COLUMNS))
 
 
+def bike_relocations_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every move of a bike between two trips, to see where vans take bikes away and bring them."""
+    return relocations(tr.valid_trips(read_trip_log(spark, root), [
+        "record_id", "bike_id", "start_ts", "stop_ts", "start_station_id", "end_station_id"]))
+
+
+def station_demand_forecast_job(spark: SparkSession, root: str, day: datetime.date = FORECAST_DAY) -> DataFrame:
+    """How many bikes will leave each station in every hour of ``day``, beside how many did."""
+    return demand_forecast(tr.valid_trips(read_trip_log(spark, root), ["record_id", "start_station_id", "start_ts"]), day)
+
+
 def snapshot_changes_job(spark: SparkSession, root: str) -> DataFrame:
     """Publish what changed from window to window, in a folder per window, and return it.
 

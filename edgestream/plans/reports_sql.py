@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the reports, used to test them."""
 
 from edgestream.plans.control_sql import WITH_EDGES
-from edgestream.plans.ingest_sql import STREAM_WINDOW_SUMMARY, SUMMARY_UNION
+from edgestream.plans.ingest_sql import REPLY_THREAD_ROOTS, STREAM_WINDOW_SUMMARY, SUMMARY_UNION
 from edgestream.plans.social_sql import SNAPSHOT_EDGES, SOCIAL_DECODED, WINDOW_EDGE_SUMMARY
 from edgestream.plans.trips_sql import TRIP_DECODED
 
@@ -83,3 +83,45 @@ SELECT window_start, window_end, src_label, edge_label, dst_label, coalesce(p.ed
 FROM counted c LEFT JOIN published p USING (window_start, window_end, src_label, edge_label, dst_label), last
 WHERE window_end <= last.ts - INTERVAL 1 HOUR AND c.edge_count <> coalesce(p.edge_count, 0)
 """
+
+BIKE_RELOCATIONS = TRIP_DECODED + """
+, placed AS (
+  SELECT record_id, bike_id, start_station_id, start_ts, end_station_id, stop_ts,
+         row_number() OVER (PARTITION BY bike_id ORDER BY start_ts, record_id) AS n FROM valid
+)
+SELECT t.record_id, t.bike_id, b.end_station_id AS from_station, b.stop_ts AS left_at,
+       t.start_station_id AS to_station, t.start_ts AS found_at
+FROM placed t JOIN placed b ON b.bike_id = t.bike_id AND b.n = t.n - 1
+WHERE b.end_station_id <> t.start_station_id AND t.start_ts >= b.stop_ts
+"""
+
+FOLLOW_SUGGESTIONS = SOCIAL_DECODED + """
+, follows AS (
+  SELECT DISTINCT src_id AS a, dst_id AS b FROM edges WHERE edge_label = 'Fans' AND src_id <> dst_id
+), candidates AS (
+  SELECT f.a AS user_id, g.b AS suggested_id, count(*)::BIGINT AS common,
+         (SELECT count(*) FROM follows h WHERE h.b = g.b)::BIGINT AS followers
+  FROM follows f JOIN follows g ON g.a = f.b
+  WHERE g.b <> f.a AND NOT EXISTS (FROM follows k WHERE k.a = f.a AND k.b = g.b) GROUP BY ALL
+)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY common DESC, followers DESC, suggested_id)::INTEGER AS position,
+       suggested_id, common, followers
+FROM candidates QUALIFY position <= 10
+"""
+
+POST_REACH = SOCIAL_DECODED + f"""
+, roots AS ({REPLY_THREAD_ROOTS}), made AS (
+  SELECT dst_label AS label, dst_id AS id, arg_max(src_id, (ts_ms, record_id)) AS author
+  FROM edges WHERE edge_label = 'Author' GROUP BY ALL
+), takes AS (
+  SELECT root_id AS post_id, 'Comment' AS label, comment_id AS id, depth, true AS reply,
+    (SELECT max(ts) FROM edges WHERE edge_label = 'ReplyOf' AND src_label = 'Comment' AND src_id = comment_id) AS ts
+  FROM roots WHERE root_id IS NOT NULL
+  UNION ALL
+  SELECT dst_id, src_label, src_id, NULL, false, ts FROM edges WHERE edge_label = 'Mentioned' AND dst_label = 'Weibo'
+)
+SELECT post_id, count(*) FILTER (reply) AS replies, max(depth) AS depth,
+       count(DISTINCT (label, id)) FILTER (NOT reply) AS mentions, count(DISTINCT author) AS people,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM takes LEFT JOIN made USING (label, id) GROUP BY post_id
+"""

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from edgestream.operators import control as co
 from edgestream.operators import interactions as ia
 from edgestream.operators.custom import filter_results
+from edgestream.operators.demand import demand_forecast
+from edgestream.operators.trips import valid_trips
 from edgestream.plans import reports
 from edgestream.plans import reports_sql as q
 from edgestream.plans.snapshots import snapshot_edges_job
@@ -21,6 +23,9 @@ CASES = [
     (reports.station_balance_job, q.STATION_BALANCE),
     (reports.snapshot_changes_job, q.SNAPSHOT_CHANGES),
     (reports.custom_window_filter_job, q.CUSTOM_WINDOW_FILTER),
+    (reports.bike_relocations_job, q.BIKE_RELOCATIONS),
+    (reports.follow_suggestions_job, q.FOLLOW_SUGGESTIONS),
+    (reports.post_reach_job, q.POST_REACH),
 ]
 
 
@@ -93,6 +98,35 @@ def test_stations_keep_all_bikes(spark, tiny):
     assert last.agg(F.sum("b")).first()[0] == 0
 
 
+def test_forecast_beats_the_plain_average(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    day, hour = reports.FORECAST_DAY, datetime.timedelta(hours=1)
+    start = datetime.datetime.combine(day, datetime.time())
+    seen, stations = defaultdict(int), set()
+    for r in valid_trips(read_trip_log(spark, root), ["record_id", "start_station_id", "start_ts"]).collect():
+        seen[r.start_station_id, r.start_ts.replace(minute=0, second=0, microsecond=0)] += 1
+        stations |= {r.start_station_id} if r.start_ts < start else set()
+    found = {(r.station_id, r.hour): r for r in reports.station_demand_forecast_job(spark, root).collect()}
+    assert found.keys() == {(s, start + h * hour) for s in stations for h in range(24)}
+    assert all(r.actual == seen[key] and r.forecast >= 0 for key, r in found.items())
+    plain = sum((sum(seen[s, h - d * 24 * hour] for d in range(1, 7)) / 6 - r.actual) ** 2 for (s, h), r in found.items())
+    assert sum((r.forecast - r.actual) ** 2 for r in found.values()) < plain
+
+
+def test_forecast_learns_from_earlier_days_alone(spark):
+    day = datetime.date(2026, 3, 8)
+    trips = [("a", datetime.datetime(2026, 3, d, 8, 30)) for d in range(2, 8)] * 3 + [("b", datetime.datetime(2026, 2, 1))]
+    later = [("a", datetime.datetime(2026, 3, 8, 9)), ("c", datetime.datetime(2026, 3, 8, 9)), ("a", datetime.datetime(2026, 3, 9))]
+    schema = "start_station_id string, start_ts timestamp"
+    before = {(r.station_id, r.hour.hour): r for r in demand_forecast(spark.createDataFrame(trips, schema), day).collect()}
+    after = {(r.station_id, r.hour.hour): r for r in demand_forecast(spark.createDataFrame(trips + later, schema), day).collect()}
+    assert before.keys() == after.keys() == {(s, h) for s in "ab" for h in range(24)}
+    assert all(before[k].forecast == after[k].forecast for k in before)
+    assert before["a", 8].forecast == pytest.approx(3) and before["b", 8].forecast == 0
+    assert after["a", 9].actual == 1 and sum(r.actual for r in after.values()) == 1
+    assert demand_forecast(spark.createDataFrame([], schema), day).count() == 0
+
+
 @pytest.mark.parametrize("which", ["tiny", "odd"])
 def test_throughput_and_delays(spark, request, which):
     root = request.getfixturevalue(which)
