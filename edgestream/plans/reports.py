@@ -12,6 +12,7 @@ from edgestream.operators import social as so
 from edgestream.operators import trips as tr
 from edgestream.operators.bikes import relocations
 from edgestream.operators.changes import snapshot_changes
+from edgestream.operators.communities import communities
 from edgestream.operators.custom import filter_results
 from edgestream.operators.demand import demand_forecast
 from edgestream.operators.follows import follow_suggestions
@@ -41,6 +42,11 @@ def user_influence_job(spark: SparkSession, root: str) -> DataFrame:
     return ia.influence(pairs.groupBy("from_user", "to_user").agg(F.sum("interactions").alias("weight")).checkpoint())
 
 
+def user_communities_job(spark: SparkSession, root: str) -> DataFrame:
+    """Communities whose members interact mostly with each other."""
+    return communities(user_interactions_job(spark, root).withColumnRenamed("interactions", "weight"))
+
+
 def follow_suggestions_job(spark: SparkSession, root: str) -> DataFrame:
     """Up to ten accounts that each user may want to follow, since those they follow do."""
     return follow_suggestions(edges(spark, root, ["edge_label", "src_id", "dst_id"]))
