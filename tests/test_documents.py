@@ -1,6 +1,7 @@
 import json
 from collections import defaultdict
 
+from edgestream.operators import snapshot
 from edgestream.plans import pipelines, snapshots
 
 
@@ -47,3 +48,10 @@ def test_detail_window_documents_batches(spark, tiny):
         assert len(d["edges"]) == r.n_edges <= 50
         ends = {(e["source"]) for e in d["edges"]} | {(e["target"]) for e in d["edges"]}
         assert len(d["vertices"]) == r.n_vertices and {v["id"] for v in d["vertices"]} == ends
+
+
+def test_numbering_never_broadcasts_the_numbered_rows(spark):
+    rows = spark.range(1000).selectExpr("id % 3 as part", "id", "timestamp_seconds(id * 7) as ts").checkpoint()
+    numbered = snapshot.positions(rows, ["part"], ["ts", "id"])
+    assert "Broadcast" not in numbered._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.part, r.position) for r in numbered.collect()) == sorted((i % 3, i // 3 + 1) for i in range(1000))
