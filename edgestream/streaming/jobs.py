@@ -1,8 +1,8 @@
 """Runnable streaming jobs over folders of log slices.
 
 Each job reads a folder as a file stream (``files_per_trigger`` slices per
-micro-batch, oldest first), keeps its progress and state in ``checkpoint`` and appends results
-as published batches at ``out``.  Rerunning with the same checkpoint resumes
+micro-batch, oldest first), keeps its progress in ``checkpoint`` and appends results as
+published batches at ``out``, beside the rows whose windows are still open.  Rerunning with the same checkpoint resumes
 where the last run stopped; slices added meanwhile are picked up.
 """
 
@@ -12,27 +12,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgestream.sources.logs import SOCIAL_LOG_SCHEMA, TRIP_LOG_SCHEMA, stream_log
 from edgestream.streaming.decode import social_edge_stream, trip_edge_stream
-from edgestream.sinks.batches import read_published
-from edgestream.streaming.windows import COUNT_SCHEMA, ONE_OPERATOR, closed_records, relation_counts, run_to_batches
+from edgestream.sinks.batches import publish_batch, read_published
+from edgestream.streaming.windows import COUNT_SCHEMA, TRIPLE, WaitingRows, follow_windows, relation_counts
 
 HOUR_MS = 3_600_000
 
 
+def _count_windows(edges: DataFrame, key: list[str], out: str, checkpoint: str, size_ms: int, slide_ms: int,
+                   delay_ms: int) -> DataFrame:
+    spark = edges.sparkSession
+    rows = edges.select("ts", *dict.fromkeys([*key, *TRIPLE]))
+    waiting = WaitingRows(spark, f"{out}/_waiting", rows.schema, size_ms, slide_ms, delay_ms)
+    follow_windows(rows, waiting, checkpoint,
+                   lambda closed, batch_id: publish_batch(relation_counts(closed, key), out, batch_id))
+    return read_published(spark, out, COUNT_SCHEMA)
+
+
 def social_window_summary(spark: SparkSession, source: str, out: str, checkpoint: str,
                           size_ms: int = 6 * HOUR_MS, slide_ms: int = 2 * HOUR_MS,
-                          delay_ms: int = HOUR_MS, files_per_trigger: int = 1,
-                          state_partitions: int | None = None) -> DataFrame:
+                          delay_ms: int = HOUR_MS, files_per_trigger: int = 1) -> DataFrame:
     """Relation counts per closed window of the social stream (append mode)."""
     edges = social_edge_stream(stream_log(spark, source, SOCIAL_LOG_SCHEMA, files_per_trigger))
-    closed = closed_records(edges, size_ms, slide_ms, delay_ms, ["record_id"])
-    run_to_batches(closed, relation_counts, out, checkpoint, state_partitions, ONE_OPERATOR)
-    return read_published(spark, out, COUNT_SCHEMA)
+    return _count_windows(edges, ["record_id"], out, checkpoint, size_ms, slide_ms, delay_ms)
 
 
 def trip_window_summary(spark: SparkSession, source: str, out: str, checkpoint: str,
                         size_ms: int = 6 * HOUR_MS, slide_ms: int = 2 * HOUR_MS,
-                        delay_ms: int = 72 * HOUR_MS, files_per_trigger: int = 1,
-                        state_partitions: int | None = None) -> DataFrame:
+                        delay_ms: int = 72 * HOUR_MS, files_per_trigger: int = 1) -> DataFrame:
     """Trip relation counts per closed window; the delay covers the longest trip.
 
     Trips are published when they end, so start-time edges arrive behind the
@@ -40,6 +46,4 @@ def trip_window_summary(spark: SparkSession, source: str, out: str, checkpoint:
     apart by relation when removing repeated deliveries.
     """
     edges = trip_edge_stream(stream_log(spark, source, TRIP_LOG_SCHEMA, files_per_trigger))
-    closed = closed_records(edges, size_ms, slide_ms, delay_ms, ["record_id", "edge_label"])
-    run_to_batches(closed, relation_counts, out, checkpoint, state_partitions, ONE_OPERATOR)
-    return read_published(spark, out, COUNT_SCHEMA)
+    return _count_windows(edges, ["record_id", "edge_label"], out, checkpoint, size_ms, slide_ms, delay_ms)
