@@ -97,7 +97,9 @@ def batched(snap_edges: DataFrame, keys: list[str], size: int) -> DataFrame:
 
 
 def snapshot_batches_job(spark: SparkSession, root: str) -> DataFrame:
-    b = batched(snapshot_edges_job(spark, root), WINDOW, DETAIL_BATCH)
+    # Only the edges' order counts here.
+    times = so.valid_records(read_social_log(spark, root), ["record_id", "edge_id", "ts"])
+    b = batched(report_edges(times), WINDOW, DETAIL_BATCH)
     return b.select(*WINDOW, "edge_id", "batch")
 
 
