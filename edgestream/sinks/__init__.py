@@ -1,5 +1,5 @@
 """Sinks: versioned table publication and exactly-once document publishing."""
 
-from edgestream.sinks.tables import current_table, publish_table
+from edgestream.sinks.tables import current_table, publish_table, written_once
 
-__all__ = ["publish_table", "current_table"]
+__all__ = ["publish_table", "current_table", "written_once"]

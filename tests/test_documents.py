@@ -55,3 +55,13 @@ def test_numbering_never_broadcasts_the_numbered_rows(spark):
     numbered = snapshot.positions(rows, ["part"], ["ts", "id"])
     assert "Broadcast" not in numbered._jdf.queryExecution().executedPlan().toString()
     assert sorted((r.part, r.position) for r in numbered.collect()) == sorted((i % 3, i // 3 + 1) for i in range(1000))
+
+
+def test_edges_that_are_together_are_compared_without_another_shuffle(spark):
+    rows = [(r, f"e{r % 5}", r % 2, r * 7 % 20) for r in range(40)]
+    edges = spark.createDataFrame(rows, "record_id long, edge_id string, part long, ts long").repartition("edge_id").distinct()
+    marked = snapshot.mark_latest(edges, ["part", "edge_id"], ["ts", "record_id"])
+    assert marked._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    best = {(p, e): max((t, r) for r, f, q, t in rows if (f, q) == (e, p)) for _, e, p, _ in rows}
+    assert {(r.part, r.edge_id): (r.ts, r.record_id) for r in marked.where("latest").collect()} == best
+    assert marked.where("latest").count() == len(best)
