@@ -1,3 +1,4 @@
+import datetime
 import json
 from collections import defaultdict
 
@@ -65,3 +66,26 @@ def test_edges_that_are_together_are_compared_without_another_shuffle(spark):
     best = {(p, e): max((t, r) for r, f, q, t in rows if (f, q) == (e, p)) for _, e, p, _ in rows}
     assert {(r.part, r.edge_id): (r.ts, r.record_id) for r in marked.where("latest").collect()} == best
     assert marked.where("latest").count() == len(best)
+
+
+def _log(spark, root, seconds):
+    """Made-up records that send one edge again at each of ``seconds``, and no settings."""
+    def value(s):
+        return json.dumps({"id": "e", "label": "Fans", "source": {"id": "a"}, "target": {"id": "b", "name": f"at {s}"},
+                           "timestamp": 1_772_412_600_000 + 1000 * s})
+    now = datetime.datetime(2026, 3, 2)
+    columns = "record_id long, log_partition int, log_offset long, log_time timestamp, msg_key string, value string"
+    spark.createDataFrame([(n, 0, n, now, None, value(s)) for n, s in enumerate(seconds)], columns).write.parquet(f"{root}/social_log.parquet")
+    spark.createDataFrame([], "record_id long, log_time timestamp, value string").write.parquet(f"{root}/control_log.parquet")
+
+
+def test_batches_store_each_edge_once_and_hold_its_latest_record(spark, tmp_path, monkeypatch):
+    _log(spark, tmp_path, [5, 15, 95])
+    stored = []
+    monkeypatch.setattr(pipelines, "written_once", lambda rows, name: stored.append(rows.count()) or rows)
+    docs = [json.loads(r.document) for r in pipelines.social_snapshot_batches(spark, str(tmp_path)).collect()]
+    assert stored == [3]  # not once per window
+    start = 1_772_412_600_000
+    found = {(d["windowStart"] - start) // 1000: [(e["timestamp"] - start) // 1000 for e in d["edges"]] for d in docs}
+    assert found == {-20: [5], -10: [15], 0: [15], 10: [15], 70: [95], 80: [95], 90: [95]}
+    assert all(v["properties"].get("name") in (None, f"at {found[(d['windowStart'] - start) // 1000][0]}") for d in docs for v in d["vertices"])
