@@ -18,6 +18,8 @@ structs); duplicate deliveries are removed on the parsed, projected fields.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -136,8 +138,8 @@ TRIP_COLUMNS = ["record_id", "start_ts", "stop_ts", "trip_duration", "start_time
                 "bike_id", "user_type", "birth_year", "gender_name"]
 
 
-def trip_edges(trips: DataFrame, with_properties: bool = False) -> DataFrame:
-    """Five edges per trip, linked to the Ride edge by ``ride_id``.
+def trip_edges(trips: DataFrame, with_properties: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """Five edges per trip, linked to the Ride edge by ``ride_id``; columns of the trip in ``keep`` come first.
 
     ``with_properties`` adds property structs for the edge and both
     endpoints: riders carry userType, birthYear and gender; stations name,
@@ -179,7 +181,7 @@ def trip_edges(trips: DataFrame, with_properties: bool = False) -> DataFrame:
                        dst_p.alias("dst_props")]
         return F.struct(*fields)
     bike, start, end = c("bike_id"), c("start_station_id"), c("end_station_id")
-    return trips.select(F.inline(F.array(
+    return trips.select(*keep, F.inline(F.array(
         edge("Ride", "stop_ts", rider, "User", bike, "Bike", rider_p, no_p, is_ride=True),
         edge("TripFrom", "start_ts", rider, "User", start, "Station", rider_p, station_p("start")),
         edge("TripTo", "stop_ts", rider, "User", end, "Station", rider_p, station_p("end")),

@@ -23,7 +23,7 @@ def _count_windows(edges: DataFrame, key: list[str], out: str, checkpoint: str,
     spark = edges.sparkSession
     rows = edges.select("ts", *dict.fromkeys([*key, *TRIPLE]))
     waiting = WaitingRows(spark, f"{out}/_waiting", rows.schema, size_ms, slide_ms, delay_ms)
-    follow_windows(rows, waiting, checkpoint,
+    follow_windows(edges.select("log_time", *rows.columns), waiting, checkpoint,
                    lambda closed, batch_id: publish_batch(relation_counts(closed, key), out, batch_id))
     return read_published(spark, out, COUNT_SCHEMA)
 

@@ -6,7 +6,8 @@ import tempfile
 from edgestream.operators.windows import with_fixed_windows
 from edgestream.plans import snapshots
 from edgestream.plans.social import REPORT_SIZE_MS, REPORT_SLIDE_MS
-from edgestream.streaming.windows import WaitingRows, relation_counts
+from edgestream.streaming.windows import WaitingRows, relation_counts, with_met_watermark
+from pyspark.sql import functions as F
 
 HOUR_MS = 3_600_000
 
@@ -65,3 +66,17 @@ def test_waiting_rows_count_until_their_window_closed(spark):
     # Windows that close now read only their own slides.
     assert not any("slide=" + str(int(at(0).replace(tzinfo=datetime.timezone.utc).timestamp()) // 3600) in f
                    for f in waiting.closed(first, second).inputFiles())
+
+
+def test_late_rows_are_told_by_their_hour_of_arrival(spark):
+    """One micro-batch of three hours counts as three of one hour would."""
+    rows = [(at(0.5), 1, at(0.6)), (at(3.2), 2, at(0.7)), (at(0.7), 3, at(0.8)), (at(0.8), 4, at(1.1)), (at(1.5), 5, at(2.9))]
+    arrived = spark.createDataFrame(rows, "ts timestamp, record_id long, log_time timestamp").selectExpr(
+        "*", "'User' as src_label", "'Fans' as edge_label", "'User' as dst_label")
+    waiting = WaitingRows(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/waiting", arrived.drop("log_time").schema,
+                          2 * HOUR_MS, HOUR_MS, HOUR_MS)
+    waiting.add(with_met_watermark(arrived, None, HOUR_MS), 0, F.col("met_watermark"))
+    closed = waiting.closed(None, waiting.watermark() + HOUR_MS)
+    # Records 4 and 5 met a watermark of 2:12; only the window that ends at 3:00 still takes record 5.
+    assert {(r.window_start, r.record_id) for r in closed.collect()} == {
+        (at(-1), 1), (at(-1), 3), (at(0), 1), (at(0), 3), (at(1), 5)}
