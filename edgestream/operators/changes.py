@@ -2,35 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW = ["window_start", "window_end"]
 VALUES = ["record_id", "ts", "edge_label", "src_id", "src_label", "dst_id", "dst_label"]
 
 
-def snapshot_changes(snapshots: DataFrame, slide_ms: int) -> DataFrame:
+def snapshot_changes(spans: DataFrame, size_ms: int, slide_ms: int) -> DataFrame:
     """Edges 'added', 'updated' and 'removed' in each window, against the one a slide earlier.
 
-    ``snapshots`` has one row per window and ``edge_id`` with the other
-    ``VALUES``.  Every edge stands once in its own window and once, as the
-    earlier state, in the next; both meet in one aggregate.  So a window that
-    has no edges still tells what it lost.
+    ``spans`` has one row per version of an edge: ``edge_id``, its ``VALUES``, and the
+    starts of the first and the last window that hold it, ``first_ms`` and ``last_ms``.
+    A version can only change a snapshot in its first window and in the one after its
+    last, so it is never copied into the windows between.
     """
-    slide = F.make_dt_interval(secs=F.lit(slide_ms / 1000))
-    edge = F.struct(*VALUES)
-    none = F.lit(None)
-
-    def state(shift: F.Column | None, now: F.Column, before: F.Column) -> F.Column:
-        bounds = [(F.col(c) if shift is None else F.col(c) + shift).alias(c) for c in WINDOW]
-        return F.struct(*bounds, now.alias("now"), before.alias("before"))
-
-    kind = snapshots.select(edge.alias("e")).schema["e"].dataType
-    both = snapshots.select("edge_id", F.inline(F.array(
-        state(None, edge, none.cast(kind)), state(slide, none.cast(kind), edge))))
-    pairs = both.groupBy(*WINDOW, "edge_id").agg(F.max("now").alias("now"), F.max("before").alias("before"))
-    change = (F.when(F.col("before").isNull(), "added").when(F.col("now").isNull(), "removed")
-              .when(F.col("now.record_id") != F.col("before.record_id"), "updated"))
-    changed = pairs.withColumn("change", change).where(F.col("change").isNotNull())
-    return changed.select(*WINDOW, "edge_id", "change", F.coalesce("now", "before").alias("e")).select(
-        *WINDOW, "edge_id", "change", "e.*")
+    by_time = Window.partitionBy("edge_id").orderBy("ts", "record_id")
+    after = F.col("last_ms") + slide_ms
+    near = spans.withColumns({"_before": F.lag(after).over(by_time), "_next": F.lead("first_ms").over(by_time)})
+    came = F.when(F.col("_before") == F.col("first_ms"), "updated").otherwise("added")
+    # Where the next version takes over at once, that one's row tells it.
+    left = F.when(F.col("_next").isNull() | (F.col("_next") != after), "removed")
+    both = near.select("edge_id", *VALUES, F.inline(F.array(
+        F.struct(F.col("first_ms").alias("_start"), came.alias("change")), F.struct(after.alias("_start"), left.alias("change")))))
+    bounds = [F.timestamp_millis(F.col("_start") + ms).alias(c) for c, ms in zip(WINDOW, (0, size_ms))]
+    return both.where(F.col("change").isNotNull()).select(*bounds, "edge_id", "change", *VALUES)

@@ -22,7 +22,7 @@ from edgestream.operators.subgraph import passes_raw_filters
 from edgestream.operators.throughput import throughput_report
 from edgestream.operators.trends import trending_tags
 from edgestream.plans.control import last_ms, settings
-from edgestream.plans.snapshots import snapshot_edges_job
+from edgestream.plans.snapshots import report_spans
 from edgestream.plans.social import REPORT_SIZE_MS, REPORT_SLIDE_MS, edges, summary_union_job
 from edgestream.sinks import current_table, publish_table
 from edgestream.sources.logs import read_social_log, read_trip_log
@@ -94,7 +94,7 @@ def snapshot_changes_job(spark: SparkSession, root: str) -> DataFrame:
 
     Subscribers who apply the changes in order hold the whole snapshot at every window.
     """
-    found = snapshot_changes(snapshot_edges_job(spark, root), REPORT_SLIDE_MS)
+    found = snapshot_changes(report_spans(edges(spark, root)), REPORT_SIZE_MS, REPORT_SLIDE_MS)
     by_window = found.withColumn("starts_ms", F.unix_millis("window_start")).hint("rebalance", "starts_ms")
     return publish_table(spark, by_window, "snapshot_changes", partition_by=["starts_ms"]).select(*found.columns)
 

@@ -64,6 +64,20 @@ def report_edges(edges: DataFrame) -> DataFrame:
     return _before_later(edges, ["edge_id"], ["ts", "record_id"])
 
 
+def report_spans(edges: DataFrame) -> DataFrame:
+    """The rows of ``report_edges``, each edge once, with the starts of its first and last window, ``first_ms`` and ``last_ms``."""
+    later = F.lead("ts").over(Window.partitionBy("edge_id").orderBy("ts", "record_id"))
+
+    def last_start(ms: F.Column) -> F.Column:
+        return ms - F.pmod(ms, F.lit(REPORT_SLIDE_MS))
+
+    at = F.unix_millis("ts")
+    # Windows that end by the time of the next version do not hold it; ``least`` skips nulls.
+    last = F.least(last_start(at), last_start(F.unix_millis("_later") - REPORT_SIZE_MS))
+    spans = edges.withColumn("_later", later).withColumns({"first_ms": last_start(at - REPORT_SIZE_MS) + REPORT_SLIDE_MS, "last_ms": last})
+    return spans.where("first_ms <= last_ms").drop("_later")
+
+
 def report_vertices(occurrences: DataFrame) -> DataFrame:
     """Each report window's vertices with their latest attributes.
 

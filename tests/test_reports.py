@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from edgestream.operators import control as co
 from edgestream.operators import interactions as ia
+from edgestream.operators.changes import VALUES, snapshot_changes
 from edgestream.operators.custom import filter_results
 from edgestream.operators.demand import demand_forecast
 from edgestream.operators.trips import valid_trips
 from edgestream.plans import reports
 from edgestream.plans import reports_sql as q
-from edgestream.plans.snapshots import snapshot_edges_job
+from edgestream.plans.snapshots import report_spans, snapshot_edges_job
+from edgestream.plans.social import REPORT_SIZE_MS, REPORT_SLIDE_MS
 from edgestream.sources.logs import CONTROL_LOG_SCHEMA, read_social_log, read_trip_log
 from tests.reference import social_reference, trip_reference, trip_time
 from tests.sqlcheck import bag, duck_rows
@@ -93,6 +95,20 @@ def test_applying_changes_rebuilds_each_snapshot(spark, tiny):
     assert not graph
 
 
+def test_changes_come_from_one_row_per_version(spark):
+    at = lambda day, hour: datetime.datetime(2026, 3, day, hour, 30)
+    versions = [(1, "a", at(2, 6)), (2, "a", at(2, 7)), (3, "a", at(2, 10)), (4, "a", at(5, 1)), (5, "b", at(2, 6))]
+    rows = spark.createDataFrame(versions, "record_id long, edge_id string, ts timestamp")
+    spans = report_spans(rows.withColumns({c: F.lit("x") for c in VALUES[2:]}))
+    # The first version only counts in windows that end by the second's time, of which there is none.
+    assert sorted(r.record_id for r in spans.select("record_id").collect()) == [2, 3, 4, 5]
+    found = snapshot_changes(spans, REPORT_SIZE_MS, REPORT_SLIDE_MS).collect()
+    assert sorted((r.edge_id, r.window_start.day, r.window_start.hour, r.change, r.record_id) for r in found) == [
+        ("a", 2, 2, "added", 2), ("a", 2, 6, "updated", 3), ("a", 2, 12, "removed", 3), ("a", 4, 20, "added", 4), ("a", 5, 2, "removed", 4),
+        ("b", 2, 2, "added", 5), ("b", 2, 8, "removed", 5)]
+    assert all((r.window_end - r.window_start).total_seconds() * 1000 == REPORT_SIZE_MS for r in found)
+
+
 def test_stations_keep_all_bikes(spark, tiny):
     last = reports.station_balance_job(spark, tiny).groupBy("station_id").agg(F.max_by("balance", "hour").alias("b"))
     assert last.agg(F.sum("b")).first()[0] == 0
